@@ -51,3 +51,21 @@ def is_local(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def ship_code() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Functions that run on executors (``mapInPandas`` bodies and the callables
+    they call) then work even where the package is not installed on the
+    workers.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    package = sys.modules[__name__.split(".")[0]]
+    try:
+        cloudpickle.register_pickle_by_value(package)
+    except ValueError:
+        pass
