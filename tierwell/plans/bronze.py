@@ -303,3 +303,79 @@ def orders_customer_merge(spark: SparkSession, folder: str) -> DataFrame:
     upsert_table(wh, "bronze", "orders", snapshot(target, key, version, ("o_orderkey",)), key)
     upsert_table(wh, "bronze", "orders", snapshot(delivery, key, version, ("o_orderkey",)), key)
     return wh.read("bronze", "orders")
+
+
+# Reference SQL (DuckDB) for the bronze jobs, written as ranking plus filter so
+# that it checks the aggregate-based pick independently.
+SALES_SNAPSHOT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY transaction_id
+    ORDER BY date_inserted DESC, batch_no DESC, product_id DESC NULLS LAST,
+             customer_id DESC NULLS LAST, customer_name DESC NULLS LAST,
+             phone_number DESC NULLS LAST, state DESC NULLS LAST,
+             product_name DESC NULLS LAST, product_description DESC NULLS LAST,
+             transaction_date DESC NULLS LAST, quantity DESC NULLS LAST,
+             amount DESC NULLS LAST) AS rn
+  FROM raw_sales
+  WHERE transaction_id IS NOT NULL AND date_inserted IS NOT NULL)
+WHERE rn = 1
+"""
+
+WEATHER_SNAPSHOT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY weather_id
+    ORDER BY date_inserted DESC, batch_no DESC, transaction_date DESC NULLS LAST,
+             state DESC NULLS LAST, temperature DESC NULLS LAST, humidity DESC NULLS LAST,
+             weather_condition DESC NULLS LAST, wind_speed DESC NULLS LAST,
+             precipitation DESC NULLS LAST, weather_severity DESC NULLS LAST,
+             region DESC NULLS LAST) AS rn
+  FROM raw_weather
+  WHERE weather_id IS NOT NULL AND date_inserted IS NOT NULL)
+WHERE rn = 1
+"""
+
+READINGS_SNAPSHOT_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY reading_id
+    ORDER BY date_inserted DESC, batch_no DESC, ts DESC NULLS LAST,
+             machine_id DESC NULLS LAST, machine_type DESC NULLS LAST,
+             temperature DESC NULLS LAST, vibration DESC NULLS LAST,
+             power_kw DESC NULLS LAST, pressure DESC NULLS LAST, humidity DESC NULLS LAST,
+             product_id DESC NULLS LAST, product_type DESC NULLS LAST,
+             units DESC NULLS LAST, defects DESC NULLS LAST, status DESC NULLS LAST,
+             downtime_min DESC NULLS LAST) AS rn
+  FROM raw_readings
+  WHERE reading_id IS NOT NULL AND date_inserted IS NOT NULL)
+WHERE rn = 1
+"""
+
+ALL_TIES_SQL = """
+SELECT r.* FROM raw_sales r
+JOIN (SELECT transaction_id, max(date_inserted) AS m FROM raw_sales GROUP BY transaction_id) b
+  ON r.transaction_id = b.transaction_id AND r.date_inserted = b.m
+"""
+
+CUSTOMER_LATEST_SQL = """
+SELECT customer_id, transaction_id, transaction_date, amount FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY transaction_date DESC, transaction_id DESC) AS rn2
+  FROM (""" + SALES_SNAPSHOT_SQL + """) s WHERE customer_id IS NOT NULL)
+WHERE rn2 = 1
+"""
+
+ORDERS_MERGE_SQL = """
+WITH t AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY o_custkey ORDER BY o_orderdate DESC, o_orderkey DESC) rn
+    FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate < TIMESTAMP '1996-01-01') WHERE rn = 1),
+d AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY o_custkey ORDER BY o_orderdate DESC, o_orderkey DESC) rn
+    FROM orders WHERE o_custkey IS NOT NULL AND o_orderdate >= TIMESTAMP '2001-01-01') WHERE rn = 1)
+SELECT * FROM d
+UNION ALL
+SELECT * FROM t WHERE o_custkey NOT IN (SELECT o_custkey FROM d)
+"""

@@ -150,3 +150,32 @@ def suggestion_counts(spark: SparkSession, folder: str) -> DataFrame:
     items = blocks.select(F.explode("b.suggestions").alias("s")).filter(F.col("s").isNotNull())
     return (items.groupBy(normalize_suggestion(F.col("s")).alias("suggestion"))
             .agg(F.count(F.lit(1)).alias("occurrences")))
+
+
+# Reference SQL (DuckDB) for the chat statistics.
+REPLIES_BY_MONTH_STATUS_SQL = """
+SELECT date_trunc('month', received_at)::DATE AS month, status, count(*) AS replies,
+       count(DISTINCT (conv_id, turn)) AS turns
+FROM service_replies GROUP BY ALL
+"""
+
+REPLY_LATENCY_SQL = """
+SELECT r.conv_id, r.turn, count(*) AS attempts,
+       floor(date_diff('microsecond', any_value(m.sent_at), min(r.received_at)) / 1000)::BIGINT AS latency_ms
+FROM service_replies r
+LEFT JOIN (SELECT DISTINCT conv_id, turn, sent_at FROM chat_messages) m
+  ON m.conv_id = r.conv_id AND m.turn = r.turn - 1
+GROUP BY ALL
+"""
+
+HISTORY_LAST5_SQL = """
+SELECT conv_id, turn, coalesce(array_to_string(h, chr(10)), '') AS history,
+       coalesce(len(h), 0)::INT AS history_count
+FROM (SELECT conv_id, turn,
+             list(role || ': ' || array_to_string(list_transform(
+                    list_filter(content, lambda b: b.type = 'text'), lambda b: b.text), ' '))
+               OVER (PARTITION BY conv_id ORDER BY turn ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS h
+      FROM (SELECT DISTINCT * FROM chat_messages))
+"""
+
+HISTORY_FULL_SQL = HISTORY_LAST5_SQL.replace("5 PRECEDING", "UNBOUNDED PRECEDING")

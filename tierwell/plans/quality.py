@@ -183,3 +183,52 @@ def distinct_customers_per_state_approx(spark: SparkSession, folder: str) -> Dat
     return (sales.filter(F.col("state").isNotNull() & F.col("customer_id").isNotNull())
             .groupBy(F.upper(strip_ws(F.col("state"))).alias("state"))
             .agg(F.approx_count_distinct("customer_id", 0.01).alias("customers")))
+
+
+# Reference SQL (DuckDB) for the validation jobs.
+SALES_VERSION_KEY_CHECK_SQL = """
+SELECT transaction_id, date_inserted, count(*) AS row_count,
+       count(DISTINCT raw_sales) AS distinct_rows
+FROM raw_sales GROUP BY ALL
+HAVING count(*) > 1 OR transaction_id IS NULL OR date_inserted IS NULL
+"""
+
+MISSING_CONVERSATIONS_SQL = """
+SELECT request_id, conv_id FROM search_requests
+WHERE conv_id IS NOT NULL
+  AND conv_id NOT IN (SELECT conv_id FROM chat_messages WHERE conv_id IS NOT NULL)
+"""
+
+READINGS_MAX_VERSION_SQL = """
+SELECT reading_id, max(date_inserted) AS max_date_inserted, count(*) AS row_count
+FROM raw_readings WHERE reading_id IS NOT NULL GROUP BY reading_id
+"""
+
+LATE_ROWS_SQL = """
+SELECT 'raw_sales' AS table_name, batch_no, count(*) AS row_count,
+       count(*) FILTER (WHERE batch_no > date_diff('day', DATE '2024-01-01', date_inserted::DATE)) AS late_rows
+FROM raw_sales GROUP BY batch_no
+UNION ALL
+SELECT 'raw_weather', batch_no, count(*),
+       count(*) FILTER (WHERE batch_no > date_diff('day', DATE '2024-01-01', date_inserted::DATE))
+FROM raw_weather GROUP BY batch_no
+UNION ALL
+SELECT 'raw_readings', batch_no, count(*),
+       count(*) FILTER (WHERE batch_no > date_diff('day', DATE '2024-01-01', date_inserted::DATE))
+FROM raw_readings GROUP BY batch_no
+"""
+
+CATALOG_LISTS_SQL = """
+SELECT table_schema, table_name,
+       string_agg(column_name || ' ' || CASE WHEN data_type = 'TEXT' THEN 'VARCHAR' ELSE data_type END,
+                  ', ' ORDER BY ordinal_position, column_name) AS columns_with_types,
+       count(*) AS column_count
+FROM column_catalog GROUP BY table_schema, table_name
+"""
+
+READINGS_FILTER_SQL = """
+SELECT * FROM raw_readings
+WHERE status = 'Down' AND machine_type IN ('Stamping Press', 'Spot Welder')
+"""
+
+SALES_TYPED_APPEND_SQL = "SELECT * FROM raw_sales"

@@ -443,3 +443,12 @@ def mapping_targets_per_source(spark: SparkSession, folder: str) -> DataFrame:
                                                     F.col("column_name")))).alias("__keys"))
             .select("source_table", "target_table", "column_count",
                     F.when(F.size("__keys") > 0, F.array_join("__keys", ", ")).alias("key_columns")))
+
+
+# Reference SQL (DuckDB) for the mapping summaries.
+MAPPING_TARGETS_SQL = """
+SELECT lower(regexp_replace(trim(source_table), '^(?i)bronze\\.', '')) AS source_table, target_table,
+       count(*) AS column_count,
+       string_agg(CASE WHEN is_primary_key = 'TRUE' THEN column_name END, ', ' ORDER BY column_name) AS key_columns
+FROM column_mapping GROUP BY ALL
+"""
