@@ -194,12 +194,19 @@ def replay_deliveries(warehouse: Warehouse, raw: DataFrame, key: str, table: str
               .select(*raw.columns)
               .withColumn("__delivery", F.col(batch_col)))
     stage_table = f"{table}_deliveries"
-    warehouse.write(staged, "staging", stage_table, partition_by=["__delivery"])
-    stage = warehouse.read("staging", stage_table)
-    batches = [r[0] for r in stage.select("__delivery").distinct().orderBy("__delivery").collect()]
+    stage_path = warehouse.write(staged, "staging", stage_table, partition_by=["__delivery"])
+    # Deliveries without a loadable row have no staged partition; merging them changes nothing.
+    batches = [r[0] for r in warehouse.spark.read.parquet(stage_path).select("__delivery")
+               .distinct().orderBy("__delivery").collect()]
+    schema = raw.schema
+    spark = warehouse.spark
+    current = warehouse.current_path("bronze", table)
     for b in batches:
-        delivery = stage.filter(F.col("__delivery") == b).drop("__delivery")
-        upsert_table(warehouse, "bronze", table, delivery, key, tiebreak=tiebreak)
+        delivery = spark.read.schema(schema).parquet(f"{stage_path}/__delivery={b}")
+        target = (spark.read.schema(schema).parquet(current) if current is not None
+                  else empty_like(spark, schema))
+        current = warehouse.write(merge_upsert(target, delivery, key, tiebreak=tiebreak),
+                                  "bronze", table)
     return warehouse.read("bronze", table)
 
 

@@ -64,25 +64,31 @@ class Warehouse:
     def _fs(self, path: str):
         return self._Path(path).getFileSystem(self._conf)
 
-    def _committed_versions(self, layer: str, table: str) -> list[int]:
+    def _version_numbers(self, layer: str, table: str) -> list[int]:
+        """All version folders, committed or not, from one listing."""
         base = self.table_path(layer, table)
         fs = self._fs(base)
         jpath = self._Path(base)
         if not fs.exists(jpath):
             return []
-        versions = []
+        numbers = []
         for status in fs.listStatus(jpath):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(_VERSION_PREFIX) and name[1:].isdigit():
-                if fs.exists(self._Path(f"{base}/{name}/_SUCCESS")):
-                    versions.append(int(name[1:]))
-        return sorted(versions)
+                numbers.append(int(name[1:]))
+        return sorted(numbers)
+
+    def _version_path(self, layer: str, table: str, number: int) -> str:
+        return f"{self.table_path(layer, table)}/{_VERSION_PREFIX}{number:06d}"
 
     def current_path(self, layer: str, table: str) -> str | None:
-        versions = self._committed_versions(layer, table)
-        if not versions:
-            return None
-        return f"{self.table_path(layer, table)}/{_VERSION_PREFIX}{versions[-1]:06d}"
+        """The newest committed version; older folders are checked only when a
+        newer one was never committed."""
+        for number in reversed(self._version_numbers(layer, table)):
+            path = self._version_path(layer, table, number)
+            if self._fs(path).exists(self._Path(f"{path}/_SUCCESS")):
+                return path
+        return None
 
     # -- catalog ---------------------------------------------------------------
     def exists(self, layer: str, table: str) -> bool:
@@ -97,12 +103,16 @@ class Warehouse:
         names = [s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()]
         return sorted(n for n in names if self.exists(layer, n))
 
-    def read(self, layer: str, table: str, columns: Sequence[str] | None = None) -> DataFrame:
-        """The current version of ``layer.table`` (operator ``layer_scan``)."""
+    def read(self, layer: str, table: str, columns: Sequence[str] | None = None,
+             schema: T.StructType | None = None) -> DataFrame:
+        """The current version of ``layer.table`` (operator ``layer_scan``).
+
+        With a known ``schema`` the read skips inferring it from the files."""
         path = self.current_path(layer, table)
         if path is None:
             raise FileNotFoundError(f"table {layer}.{table} does not exist")
-        df = self.spark.read.parquet(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        df = reader.parquet(path)
         if columns is not None:
             df = df.select(*columns)
         return df
@@ -125,15 +135,9 @@ class Warehouse:
         if writer_mode == "append":
             path = current
         else:
-            versions = self._committed_versions(layer, table)
-            nxt = (versions[-1] + 1) if versions else 1
-            path = f"{self.table_path(layer, table)}/{_VERSION_PREFIX}{nxt:06d}"
-            # A folder left by a failed write of the same version is not committed;
-            # skip past it instead of touching it.
-            fs = self._fs(path)
-            while fs.exists(self._Path(path)):
-                nxt += 1
-                path = f"{self.table_path(layer, table)}/{_VERSION_PREFIX}{nxt:06d}"
+            # Past every existing folder, committed or left by a failed write.
+            numbers = self._version_numbers(layer, table)
+            path = self._version_path(layer, table, (numbers[-1] + 1) if numbers else 1)
         writer = df.write.mode(writer_mode)
         parts = list(partition_by)
         if parts:
