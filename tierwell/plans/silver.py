@@ -23,7 +23,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -283,7 +283,8 @@ def bronze_to_silver(parents: Mapping[str, Parent], mapping: DataFrame,
         try:
             dim_frames = {d.target: warehouse.read(layer, d.target) for d in links}
             df, _ = build_target(parent, spec, specs, dim_frames)
-            warehouse.write(df, layer, spec.target)
+            counted = Observation()
+            warehouse.write(df.observe(counted, F.count(F.lit(1)).alias("rows")), layer, spec.target)
             written = warehouse.read(layer, spec.target)
             key_names = [c.output_name for c in spec.keys]
             if primary_key_check(written, key_names, distinct_rows=False).limit(1).count():
@@ -295,7 +296,8 @@ def bronze_to_silver(parents: Mapping[str, Parent], mapping: DataFrame,
                     {spec_col_out(spec, k): k.output_name for k in d.keys}).limit(1).count()
                 if orphans:
                     log.warning("%s has rows whose %s key is not in %s", spec.target, d.target, d.target)
-            rows.append((spec.target, spec.source, spec.kind, "loaded", written.count(), missing_txt))
+            rows.append((spec.target, spec.source, spec.kind, "loaded", int(counted.get["rows"]),
+                         missing_txt))
         except Exception as exc:  # reported per target
             log.warning("silver target %s failed: %s", spec.target, exc)
             failed.add(spec.target)
