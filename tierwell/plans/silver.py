@@ -29,7 +29,16 @@ from pyspark.sql import types as T
 
 from tierwell.operators.checks import foreign_key_check, primary_key_check
 from tierwell.operators.latest import as_list
-from tierwell.plans.bronze import RAW_KEYS, TIEBREAK, VERSION_COL, snapshot, upsert_table
+from tierwell.plans.bronze import (
+    RAW_KEYS,
+    TIEBREAK,
+    VERSION_COL,
+    snapshot,
+    upsert_table,
+)
+from tierwell.plans.bronze import READINGS_SNAPSHOT_SQL as _READINGS
+from tierwell.plans.bronze import SALES_SNAPSHOT_SQL as _SALES
+from tierwell.plans.bronze import WEATHER_SNAPSHOT_SQL as _WEATHER
 from tierwell.session import run_folder
 from tierwell.sources.tables import Warehouse, read_table
 
@@ -454,3 +463,53 @@ SELECT lower(regexp_replace(trim(source_table), '^(?i)bronze\\.', '')) AS source
        string_agg(CASE WHEN is_primary_key = 'TRUE' THEN column_name END, ', ' ORDER BY column_name) AS key_columns
 FROM column_mapping GROUP BY ALL
 """
+
+
+def _from_bronze(snapshot_sql: str) -> str:
+    return "(" + snapshot_sql + ")"
+
+
+# Reference SQL (DuckDB) for the silver targets, over the bronze snapshots.
+DIM_CUSTOMER_SQL = """
+SELECT customer_id, customer_name, phone_number, upper(state) AS state FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id
+                               ORDER BY date_inserted DESC, batch_no DESC, transaction_id DESC) AS rk
+  FROM """ + _from_bronze(_SALES) + """ WHERE customer_id IS NOT NULL)
+WHERE rk = 1
+"""
+
+DIM_PRODUCT_SQL = """
+SELECT product_id, product_name, product_description AS description FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id
+                               ORDER BY date_inserted DESC, batch_no DESC, transaction_id DESC) AS rk
+  FROM """ + _from_bronze(_SALES) + """ WHERE product_id IS NOT NULL)
+WHERE rk = 1
+"""
+
+FCT_TRANSACTIONS_SQL = """
+SELECT transaction_id, product_id, customer_id, transaction_date, quantity, amount,
+       customer_id AS dim_customer_id, product_id AS dim_product_id
+FROM """ + _from_bronze(_SALES)
+
+DIM_WEATHER_DETAILS_SQL = ("SELECT weather_id, state, temperature, humidity, weather_condition FROM "
+                           + _from_bronze(_WEATHER))
+
+DIM_WEATHER_SEVERITY_SQL = ("SELECT weather_id, weather_severity, wind_speed, precipitation, region FROM "
+                            + _from_bronze(_WEATHER))
+
+FCT_WEATHER_SQL = ("SELECT weather_id, transaction_date, weather_id AS dim_weather_details_id, "
+                   "weather_id AS dim_weather_severity_id FROM " + _from_bronze(_WEATHER))
+
+DIM_MACHINE_SQL = """
+SELECT machine_id, machine_type FROM (
+  SELECT *, row_number() OVER (PARTITION BY machine_id
+                               ORDER BY date_inserted DESC, batch_no DESC, reading_id DESC) AS rk
+  FROM """ + _from_bronze(_READINGS) + """ WHERE machine_id IS NOT NULL)
+WHERE rk = 1
+"""
+
+FCT_READINGS_SQL = """
+SELECT reading_id, machine_id, ts, machine_type, product_id, product_type, temperature, vibration,
+       power_kw, pressure, humidity, units, defects, trim(status) AS status, downtime_min,
+       machine_id AS dim_machine_id
+FROM """ + _from_bronze(_READINGS)
