@@ -51,3 +51,12 @@ def test_facts_keep_parent_row_count(spark, sf001):
         parent = bronze.snapshot(bronze.read_table(spark, sf001, source), bronze.RAW_KEYS[source])
         fact = silver._target(spark, sf001, source, target)
         assert fact.count() == parent.count()
+
+
+def test_fact_dimension_orphans(spark, sf001):
+    out = {(r.fact_table, r.dimension_table): (r.fact_rows, r.orphan_rows)
+           for r in silver.fact_dimension_orphans(spark, sf001).collect()}
+    assert set(out) == {("fct_transactions", "dim_customer"), ("fct_transactions", "dim_product"),
+                        ("fct_weather", "dim_weather_details"), ("fct_weather", "dim_weather_severity"),
+                        ("fct_readings", "dim_machine")}
+    assert all(orphans == 0 for _, orphans in out.values())

@@ -513,3 +513,33 @@ SELECT reading_id, machine_id, ts, machine_type, product_id, product_type, tempe
        power_kw, pressure, humidity, units, defects, trim(status) AS status, downtime_min,
        machine_id AS dim_machine_id
 FROM """ + _from_bronze(_READINGS)
+
+
+ORPHANS_SCHEMA = "fact_table string, dimension_table string, fact_rows bigint, orphan_rows bigint"
+
+
+def fact_dimension_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fact and each dimension it links to: fact rows, and fact rows
+    whose non-NULL natural key has no row in the dimension (they carry a NULL
+    dimension id). Built on the silver layer as a load writes it."""
+    specs = read_mapping(read_table(spark, folder, "column_mapping"))
+    frames = silver_frames(spark, folder)
+    parts = []
+    for fact in [s for s in specs if s.kind == "fact" and s.target in frames]:
+        fdf = frames[fact.target]
+        for dim in linked_dimensions(fact, specs):
+            if dim.target not in frames:
+                continue
+            on = {spec_col_out(fact, k): k.output_name for k in dim.keys}
+            orphans = foreign_key_check(fdf.select(*on), frames[dim.target], on)
+            parts.append(fdf.agg(F.lit(1).alias("__one"), F.count(F.lit(1)).alias("fact_rows"))
+                         .join(orphans.agg(F.lit(1).alias("__one"), F.count(F.lit(1)).alias("orphan_rows")),
+                               "__one")
+                         .select(F.lit(fact.target).alias("fact_table"),
+                                 F.lit(dim.target).alias("dimension_table"), "fact_rows", "orphan_rows"))
+    if not parts:
+        return spark.createDataFrame([], ORPHANS_SCHEMA)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
