@@ -1,0 +1,86 @@
+"""Lookup joins that stay balanced when one key holds a large share of the rows.
+
+A left lookup join shuffles both sides on the key, so every row of a hot key
+(a walk-in customer holding a tenth of all sales, say) lands in one task. With
+adaptive execution's skew-join handling on, Spark splits such partitions at
+run time. Otherwise :func:`skew_safe_left_join` does it explicitly: one
+map-side-combined count finds the keys holding more than a task's fair share of
+rows (their number is bounded by the number of tasks), their lookup rows are
+broadcast to the rows of those keys, and only the remaining rows go through the
+shuffled join. Results are the same either way.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it holds more than 1 / (this × default parallelism) of the rows.
+HOT_SHARE_DIVISOR = 4
+
+
+def aqe_splits_skew(df: DataFrame) -> bool:
+    conf = df.sparkSession.conf
+    return (conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+            and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true")
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], max_keys: int | None = None) -> list[tuple]:
+    """Key values holding more than a task's fair share of the rows of ``df``.
+
+    At most ``max_keys`` values qualify by construction (a share larger than
+    1/max_keys); the count is a map-side-combined aggregate.
+    """
+    spark = df.sparkSession
+    slots = max_keys or HOT_SHARE_DIVISOR * spark.sparkContext.defaultParallelism
+    total = df.count()
+    if total == 0:
+        return []
+    threshold = max(2, total // slots)
+    live = df
+    for k in keys:
+        live = live.filter(F.col(k).isNotNull())
+    counted = live.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    return [tuple(r[k] for k in keys) for r in counted.filter(F.col("__n") > threshold).collect()]
+
+
+def skew_safe_left_join(left: DataFrame, right: DataFrame, left_keys: Sequence[str],
+                        right_keys: Sequence[str], skew_guard: bool | None = None) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` on equal keys; ``right`` must be unique on its keys.
+
+    ``skew_guard`` None turns the explicit hot-key split on only when adaptive
+    skew-join handling is off.
+    """
+    def cond(lhs: DataFrame, rhs: DataFrame) -> Column:
+        c = None
+        for lk, rk in zip(left_keys, right_keys):
+            term = lhs[lk] == rhs[rk]
+            c = term if c is None else c & term
+        return c
+
+    guard = (not aqe_splits_skew(left)) if skew_guard is None else skew_guard
+    if not guard:
+        return left.join(right, cond(left, right), "left")
+    hot = hot_keys(left, left_keys)
+    if not hot:
+        return left.join(right, cond(left, right), "left")
+    spark = left.sparkSession
+    types = {f.name: f.dataType.simpleString() for f in left.schema.fields}
+    hot_df = spark.createDataFrame(hot, ", ".join(f"__h{i} {types[k]}" for i, k in enumerate(left_keys)))
+    is_hot_left = None
+    for i, k in enumerate(left_keys):
+        term = left[k] == hot_df[f"__h{i}"]
+        is_hot_left = term if is_hot_left is None else is_hot_left & term
+    hot_rows = left.join(F.broadcast(hot_df), is_hot_left, "left_semi")
+    cold_rows = left.join(F.broadcast(hot_df), is_hot_left, "left_anti")
+    is_hot_right = None
+    for i, k in enumerate(right_keys):
+        term = right[k] == hot_df[f"__h{i}"]
+        is_hot_right = term if is_hot_right is None else is_hot_right & term
+    # One lookup row per hot key at most: a broadcast of bounded size.
+    hot_lookup = right.join(F.broadcast(hot_df), is_hot_right, "left_semi")
+    hot_joined = hot_rows.join(F.broadcast(hot_lookup), cond(hot_rows, hot_lookup), "left")
+    cold_joined = cold_rows.join(right, cond(cold_rows, right), "left")
+    return cold_joined.unionByName(hot_joined)

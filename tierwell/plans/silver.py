@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierwell.operators.checks import foreign_key_check, primary_key_check
+from tierwell.operators.joins import skew_safe_left_join
 from tierwell.operators.latest import as_list
 from tierwell.plans.bronze import (
     RAW_KEYS,
@@ -212,12 +213,14 @@ def dimension_id(dim: TargetSpec, cols: Sequence[Column]) -> Column:
 
 
 def fact_load(parent: Parent, spec: TargetSpec,
-              dims: Mapping[str, tuple[TargetSpec, DataFrame]]) -> tuple[DataFrame, list[str]]:
+              dims: Mapping[str, tuple[TargetSpec, DataFrame]],
+              skew_guard: bool | None = None) -> tuple[DataFrame, list[str]]:
     """One row per parent row plus ``<dim>_id`` for every linked dimension.
 
     Each lookup is a left join against the dimension's distinct keys, so a fact
-    row is neither dropped nor repeated. AQE broadcasts a small dimension and
-    splits a skewed key (such as a walk-in customer) of a large one.
+    row is neither dropped nor repeated. AQE broadcasts a small dimension; a
+    key holding a large share of the facts (such as a walk-in customer) is
+    split off by :func:`skew_safe_left_join`.
     """
     present, missing = _resolve(parent.df, spec)
     if len([c for c, _ in present if c.is_key]) != len(spec.keys):
@@ -233,11 +236,8 @@ def fact_load(parent: Parent, spec: TargetSpec,
         lookup = ddf.select(*[F.col(c).alias(f"__d{i}") for i, c in enumerate(dim_cols)]).distinct()
         lookup = lookup.withColumn(f"{name}_id",
                                    dimension_id(dspec, [F.col(f"__d{i}") for i in range(len(dim_cols))]))
-        cond = None
-        for i, fc in enumerate(fact_cols):
-            term = fact[fc] == lookup[f"__d{i}"]
-            cond = term if cond is None else cond & term
-        fact = fact.join(lookup, cond, "left").drop(*[f"__d{i}" for i in range(len(dim_cols))])
+        fact = skew_safe_left_join(fact, lookup, fact_cols, [f"__d{i}" for i in range(len(dim_cols))],
+                                   skew_guard).drop(*[f"__d{i}" for i in range(len(dim_cols))])
     return fact, missing
 
 
