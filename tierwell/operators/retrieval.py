@@ -35,6 +35,9 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 # Largest request block broadcast at once, in bytes of float64 vector data.
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
+# Largest request × chunk score matrix held at once inside a task.
+MATRIX_CELLS = 16 * 1024 * 1024
+
 HITS_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("chunk_id", T.LongType()),
@@ -106,27 +109,30 @@ def _top_k_per_request(q_ids: np.ndarray, q_cats: list, q_mat: np.ndarray, k: in
                 continue
             c_mat = np.stack([np.asarray(e, dtype=np.float64) for e in pdf["embedding"]])
             c_norm = c_mat / np.linalg.norm(c_mat, axis=1, keepdims=True)
-            scores = q_norm @ c_norm.T
-            rounded = np.round(scores, decimals)
             c_cat = pdf["category"].to_numpy(dtype=object)
             ids = pdf["chunk_id"].to_numpy()
             paths = pdf["relative_path"].to_numpy(dtype=object)
             out_q, out_c, out_p, out_s = [], [], [], []
-            for i in range(len(q_ids)):
-                row = rounded[i]
-                allowed = np.ones(len(ids), dtype=bool) if not has_cat[i] else (c_cat == cats[i])
-                idx = np.nonzero(allowed)[0]
-                if idx.size == 0:
-                    continue
-                if idx.size > k:
-                    kth = np.partition(-row[idx], k - 1)[k - 1]
-                    idx = idx[-row[idx] <= kth]
-                order = np.lexsort((ids[idx], -row[idx]))[:k]
-                for j in idx[order]:
-                    out_q.append(q_ids[i])
-                    out_c.append(ids[j])
-                    out_p.append(paths[j])
-                    out_s.append(float(scores[i, j]))
+            # Score requests in sub-blocks so one score matrix stays near MATRIX_CELLS entries.
+            step = max(1, MATRIX_CELLS // max(1, len(ids)))
+            for lo in range(0, len(q_ids), step):
+                scores = q_norm[lo:lo + step] @ c_norm.T
+                rounded = np.round(scores, decimals)
+                for off in range(scores.shape[0]):
+                    i = lo + off
+                    row = rounded[off]
+                    idx = np.arange(len(ids)) if not has_cat[i] else np.nonzero(c_cat == cats[i])[0]
+                    if idx.size == 0:
+                        continue
+                    if idx.size > k:
+                        kth = np.partition(-row[idx], k - 1)[k - 1]
+                        idx = idx[-row[idx] <= kth]
+                    order = np.lexsort((ids[idx], -row[idx]))[:k]
+                    for j in idx[order]:
+                        out_q.append(q_ids[i])
+                        out_c.append(ids[j])
+                        out_p.append(paths[j])
+                        out_s.append(float(scores[off, j]))
             yield pd.DataFrame({"request_id": out_q, "chunk_id": out_c,
                                 "relative_path": out_p, "score": out_s})
     return run
