@@ -83,3 +83,17 @@ def test_guarded_merge_is_order_independent(spark, data, split):
                                    "k", newer_col="v")
         acc = spark.createDataFrame(acc.collect(), SCHEMA)
         assert as_set(acc) == expected
+
+
+def test_duplicate_key_is_rejected_when_checked(spark):
+    target = spark.createDataFrame([(1, 1, "a")], SCHEMA)
+    raw = spark.createDataFrame([(7, 4, "k"), (7, 4, "m")], SCHEMA)
+    tied = latest_per_key(raw, "k", "v", ties="all")
+    try:
+        merge_upsert(target, tied, "k", check_keys=True)
+    except MergeError as exc:
+        assert "duplicate key in source" in str(exc)
+    else:
+        raise AssertionError("expected a MergeError")
+    first = latest_per_key(raw, "k", "v", ties="first", tiebreak=("val",))
+    assert as_set(merge_upsert(target, first, "k", check_keys=True)) == [(1, 1, "a"), (7, 4, "m")]

@@ -92,15 +92,17 @@ def prompt_column(df: DataFrame, template: str, fields: Mapping[str, Column | st
 
 
 def response_blocks(replies: DataFrame, id_col: str = "reply_id", status_col: str = "status",
-                    body_col: str = "body") -> DataFrame:
+                    body_col: str = "body", carry: Sequence[str] = ()) -> DataFrame:
     """Flatten raw service replies into ordered block rows.
 
     A success reply (status < 400) that parses gives one row per ``text``,
     ``suggestions`` or ``sql`` element of ``message.content``; ``block_index``
     is the element's position, so skipped unknown types leave gaps. An error
     reply that parses gives one ``error`` row with the message and error code; a
-    body that does not parse gives one ``invalid`` row.
+    body that does not parse gives one ``invalid`` row. ``carry`` columns of the
+    reply are appended to each of its rows.
     """
+    carry = list(carry)
     v = F.try_parse_json(F.col(body_col))
     parsed = replies.select(
         F.col(id_col).alias("reply_id"), F.col(status_col).alias("__status"),
@@ -108,27 +110,28 @@ def response_blocks(replies: DataFrame, id_col: str = "reply_id", status_col: st
         F.try_variant_get(v, "$.message.content", BLOCKS).alias("__blocks"),
         F.try_variant_get(v, "$.request_id", "string").alias("request_id"),
         F.try_variant_get(v, "$.error_code", "string").alias("error_code"),
-        F.try_variant_get(v, "$.message", "string").alias("__message"))
+        F.try_variant_get(v, "$.message", "string").alias("__message"), *carry)
     ok = parsed.filter(F.col("__ok") & (F.col("__status") < 400))
-    blocks = (ok.select("reply_id", "request_id", F.posexplode("__blocks").alias("__pos", "__b"))
+    blocks = (ok.select("reply_id", "request_id", *carry, F.posexplode("__blocks").alias("__pos", "__b"))
               .filter(F.col("__b.type").isin(*BLOCK_KINDS))
               .select("reply_id", F.col("__pos").cast("int").alias("block_index"),
                       F.col("__b.type").alias("kind"), F.col("__b.text").alias("text"),
                       F.col("__b.suggestions").alias("suggestions"),
                       F.col("__b.statement").alias("statement"), "request_id",
-                      F.lit(None).cast("string").alias("error_code")))
+                      F.lit(None).cast("string").alias("error_code"), *carry))
     errors = (parsed.filter(F.col("__ok") & (F.col("__status") >= 400))
               .select("reply_id", F.lit(0).alias("block_index"), F.lit("error").alias("kind"),
                       F.col("__message").alias("text"),
                       F.lit(None).cast("array<string>").alias("suggestions"),
-                      F.lit(None).cast("string").alias("statement"), "request_id", "error_code"))
+                      F.lit(None).cast("string").alias("statement"), "request_id", "error_code",
+                      *carry))
     invalid = (parsed.filter(~F.col("__ok"))
                .select("reply_id", F.lit(0).alias("block_index"), F.lit("invalid").alias("kind"),
                        F.lit(None).cast("string").alias("text"),
                        F.lit(None).cast("array<string>").alias("suggestions"),
                        F.lit(None).cast("string").alias("statement"),
                        F.lit(None).cast("string").alias("request_id"),
-                       F.lit(None).cast("string").alias("error_code")))
+                       F.lit(None).cast("string").alias("error_code"), *carry))
     return blocks.unionByName(errors).unionByName(invalid)
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from tierwell.operators.latest import as_list, order_columns
 
-_SIDE = "__side"
 _PICK = "__pick"
 
 
@@ -34,8 +33,16 @@ def _check_columns(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     return [c for c in target.columns if c.lower() not in scols]
 
 
+def require_unique(df: DataFrame, keys: Sequence[str], side: str) -> None:
+    """Raise :class:`MergeError` when a key value occurs twice in ``df``."""
+    dup = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > 1).limit(1).collect()
+    if dup:
+        raise MergeError(f"duplicate key in {side}: {tuple(dup[0][k] for k in keys)}")
+
+
 def merge_upsert(target: DataFrame, source: DataFrame, keys: str | Sequence[str],
-                 newer_col: str | None = None, tiebreak: Sequence[str] = ()) -> DataFrame:
+                 newer_col: str | None = None, tiebreak: Sequence[str] = (),
+                 check_keys: bool = False) -> DataFrame:
     """Upsert ``source`` into ``target`` on ``keys``.
 
     By default a matched key takes the source row in full, even when it is older
@@ -48,9 +55,15 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: str | Sequence[str]
     order); equal or older rows leave the target row in place. That makes the
     merge order-independent and idempotent: any split of the deliveries, merged
     in any order and any number of times, gives the same table.
+
+    With ``check_keys`` both sides are first checked for duplicate keys (one
+    aggregate each), and a duplicate raises :class:`MergeError`.
     """
     keys = as_list(keys)
     carried = _check_columns(target, source, keys)
+    if check_keys:
+        require_unique(target, keys, "target")
+        require_unique(source, keys, "source")
     src = source.select(*[c for c in target.columns if c in source.columns])
     if newer_col is None:
         kept = target.join(src.select(*keys), on=keys, how="left_anti")

@@ -24,6 +24,8 @@ from tierwell.plans.incremental import refresh_silver
 from tierwell.plans.silver import Parent, TargetSpec
 from tierwell.sources.tables import Warehouse
 
+DAY_COL = "received_day"
+
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -84,13 +86,28 @@ def stream_reply_blocks(spark: SparkSession, source: str, schema: T.StructType,
                         warehouse: Warehouse, table: str, checkpoint: str,
                         wait: bool = True) -> StreamingQuery:
     """Flatten arriving service replies and append them to ``output.table``,
-    each (reply_id, block_index) once even when a file or batch is replayed."""
+    each (reply_id, block_index) once even when a file or batch is replayed.
+
+    The output is partitioned by the reply's receive day; a micro-batch is
+    compared only with the partitions of the days it holds (partition pruning),
+    so a replayed old file reads its own days, not the whole table. Read the
+    table with :func:`read_reply_blocks`.
+    """
     keys = ["reply_id", "block_index"]
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        blocks = response_blocks(batch).dropDuplicates(keys)
+        blocks = (response_blocks(batch, carry=["received_at"])
+                  .withColumn(DAY_COL, F.to_date("received_at")).drop("received_at")
+                  .dropDuplicates(keys))
         if warehouse.exists("output", table):
-            blocks = blocks.join(warehouse.read("output", table).select(*keys), keys, "left_anti")
-        warehouse.write(blocks, "output", table, mode="append")
+            days = [r[0] for r in blocks.select(DAY_COL).distinct().collect()]
+            seen = (warehouse.read("output", table).filter(F.col(DAY_COL).isin(days))
+                    .select(*keys))
+            blocks = blocks.join(seen, keys, "left_anti")
+        warehouse.write(blocks, "output", table, mode="append", partition_by=[DAY_COL])
 
     return _run(file_stream(spark, source, schema), handle, checkpoint, None, wait)
+
+
+def read_reply_blocks(warehouse: Warehouse, table: str) -> DataFrame:
+    return warehouse.read("output", table).drop(DAY_COL)
