@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tierwell.functions.text import strip_ws
 from tierwell.operators.checks import foreign_key_check, primary_key_check
 from tierwell.operators.latest import max_version_per_key
+from tierwell.operators.profile import approx_distinct
 from tierwell.operators.relational import grouped_listagg, predicate_filter
 from tierwell.plans.bronze import BATCH_COL, RAW_KEYS, VERSION_COL, snapshot
 from tierwell.session import run_folder
@@ -177,12 +178,12 @@ def readings_predicate_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_customers_per_state_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct customers per normalised state (HyperLogLog++,
-    1% relative standard deviation), combined map-side like any aggregate."""
+    """Approximate distinct customers per normalised state from HLL sketches
+    (about 1% relative error), merged map-side like any aggregate."""
     sales = read_table(spark, folder, "raw_sales", ["state", "customer_id"])
     return (sales.filter(F.col("state").isNotNull() & F.col("customer_id").isNotNull())
             .groupBy(F.upper(strip_ws(F.col("state"))).alias("state"))
-            .agg(F.approx_count_distinct("customer_id", 0.01).alias("customers")))
+            .agg(approx_distinct(F.col("customer_id"), 0.01).alias("customers")))
 
 
 # Reference SQL (DuckDB) for the validation jobs.
