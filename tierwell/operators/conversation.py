@@ -146,10 +146,6 @@ def reply_blocks_of_kind(replies: DataFrame, kind: str) -> DataFrame:
             .filter(F.col("b.type") == kind))
 
 
-class CompletionError(Exception):
-    """A text function's failure for one row; its message goes to the error column."""
-
-
 def batch_complete(df: DataFrame, prompt_col: str, fn: Callable[[str | None, Mapping[str, Any]], str],
                    keep: Sequence[str] = (), context: Sequence[str] = (),
                    schema: T.DataType | str | None = None) -> DataFrame:

@@ -244,7 +244,8 @@ def _run_statements(spark: SparkSession, folder: str, stmts: DataFrame):
 
 def chart_advice_model(spark: SparkSession, folder: str) -> DataFrame:
     """Chart type, axes and insights for every result of the translated questions."""
-    stmts = sql_statements(messages(spark, folder))
+    # Used twice (statement texts, then results), so the translation runs once.
+    stmts = sql_statements(messages(spark, folder)).persist()
     _, ok = _run_statements(spark, folder, stmts)
     profiles = result_profiles(ok)
     if profiles is None:
@@ -274,7 +275,8 @@ def question_answer_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every user question answered end to end: intent, rewrite, SQL, outcome,
     result size and chart advice."""
     msgs = messages(spark, folder)
-    stmts = sql_statements(msgs)
+    # Used twice (statement texts, then the answer rows), so the translation runs once.
+    stmts = sql_statements(msgs).persist()
     outcomes, ok = _run_statements(spark, folder, stmts)
     profiles = result_profiles(ok)
     intents = question_intent_classify(spark, folder).select("conv_id", "turn", "intent")
