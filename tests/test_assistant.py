@@ -56,3 +56,14 @@ def test_statement_guard():
     assert not is_query("DELETE FROM fct_readings")
     assert is_query("-- note\nWITH x AS (SELECT 1) SELECT * FROM x")
     assert prepare_statement("  SELECT 1; ") == "SELECT 1"
+
+
+def test_statement_outcomes_force_evaluation(spark):
+    from tierwell.plans.statements import statement_outcomes
+    spark.createDataFrame([(1, 0), (2, 1)], "a int, b int").createOrReplaceTempView("outcome_probe")
+    texts = ["SELECT a / b AS r FROM outcome_probe WHERE b = 0",  # ANSI divide by zero when computed
+             "SELECT a FROM outcome_probe WHERE a > 5", "SELECT a FROM outcome_probe;",
+             "DELETE FROM outcome_probe", "SELECT x FROM missing_table"]
+    out = {r.statement: (r.outcome, r.row_count) for r in statement_outcomes(spark, texts)[0].collect()}
+    assert out == {texts[0]: ("error", None), texts[1]: ("empty", 0), texts[2]: ("ok", 2),
+                   texts[3]: ("refused", None), texts[4]: ("error", None)}

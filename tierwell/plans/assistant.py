@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tierwell.functions.text import squeeze_ws
 from tierwell.operators.conversation import batch_complete, history_window, prompt_column
 from tierwell.plans.chat import HISTORY_TURNS, messages, rewrite_prompts, user_question
-from tierwell.plans.statements import _silver_session, result_profiles, statement_outcomes
+from tierwell.plans.statements import result_profiles, silver_views, statement_outcomes
 
 TextFn = Callable[[str | None, Mapping[str, Any]], str]
 
@@ -236,9 +236,9 @@ def chart_advice(profiles: DataFrame, fn: TextFn = chart_standin) -> DataFrame:
 
 
 def _run_statements(spark: SparkSession, folder: str, stmts: DataFrame):
-    _silver_session(spark, folder)
     texts = sorted(r["statement"] for r in stmts.filter(F.col("statement").isNotNull())
                    .select("statement").distinct().collect())
+    silver_views(spark, folder, texts)
     return statement_outcomes(spark, texts)
 
 
