@@ -97,3 +97,17 @@ def test_duplicate_key_is_rejected_when_checked(spark):
         raise AssertionError("expected a MergeError")
     first = latest_per_key(raw, "k", "v", ties="first", tiebreak=("val",))
     assert as_set(merge_upsert(target, first, "k", check_keys=True)) == [(1, 1, "a"), (7, 4, "m")]
+
+
+@settings(max_examples=15, deadline=None)
+@given(rows_strategy, rows_strategy)
+def test_upsert_keys_are_the_union_of_both_sides(spark, old, new):
+    target = latest_per_key(spark.createDataFrame(old, SCHEMA), "k", "v")
+    source = latest_per_key(spark.createDataFrame(new, SCHEMA), "k", "v")
+    merged = merge_upsert(target, source, "k").collect()
+    keys = [r.k for r in merged]
+    assert len(keys) == len(set(keys))
+    assert set(keys) == {r.k for r in target.collect()} | {r.k for r in source.collect()}
+    by_key = {r.k: (r.v, r.val) for r in merged}
+    for r in source.collect():
+        assert by_key[r.k] == (r.v, r.val)
