@@ -70,3 +70,23 @@ def test_fact_load_same_with_hot_key_split(spark, sf001):
     plain, _ = silver.fact_load(parent, specs["fct_transactions"], dims, skew_guard=False)
     split, _ = silver.fact_load(parent, specs["fct_transactions"], dims, skew_guard=True)
     assert _same(plain, split)
+
+
+def test_raw_to_bronze_isolates_a_failed_table(spark, tmp_path):
+    from tierwell.sources.tables import Warehouse as Store
+    wh = Store(spark, str(tmp_path / "wh"))
+    good = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1)], "id int, val string, date_inserted int")
+    bad = spark.createDataFrame([(1, "x", 1)], "code int, val string, date_inserted int")
+    control = spark.createDataFrame(
+        [(" RAW_GOOD ", "ID", "Y"), ("raw_bad", "missing_col", "Y"), ("raw_off", "id", "y"), ("raw_gone", "id", "Y")],
+        "table_name string, primary_key string, table_creation string")
+    raw = {"raw_good": good, "raw_bad": bad, "raw_extra": good}
+    report = {r.table_name: (r.status, r.rows_read, r.rows_written)
+              for r in bronze.raw_to_bronze(raw, control, wh, tiebreak=()).collect()}
+    assert report == {"raw_good": ("merged", 3, 2), "raw_bad": ("failed", None, None),
+                      "raw_off": ("disabled", None, None), "raw_gone": ("missing", None, None),
+                      "raw_extra": ("unlisted", None, None)}
+    first = wh.read("bronze", "raw_good")
+    bronze.raw_to_bronze(raw, control, wh, tiebreak=())
+    assert _same(first, wh.read("bronze", "raw_good"))
+    assert sorted((r.id, r.val) for r in first.collect()) == [(1, "b"), (2, "c")]

@@ -15,7 +15,7 @@ from tierwell.operators.checks import foreign_key_check, primary_key_check
 from tierwell.operators.latest import max_version_per_key
 from tierwell.operators.profile import approx_distinct
 from tierwell.operators.relational import grouped_listagg, predicate_filter
-from tierwell.plans.bronze import BATCH_COL, RAW_KEYS, VERSION_COL, snapshot
+from tierwell.plans.bronze import BATCH_COL, RAW_KEYS, SECOND_DELIVERY_BATCH, VERSION_COL, snapshot
 from tierwell.session import run_folder
 from tierwell.sources.tables import Warehouse, read_table, typed_load
 
@@ -156,7 +156,6 @@ def catalog_column_lists(spark: SparkSession, folder: str) -> DataFrame:
 def typed_load_sales_append(spark: SparkSession, folder: str) -> DataFrame:
     """Replace-write the first sales delivery to a table of declared schema,
     append the rest and read the table back."""
-    from tierwell.plans.bronze import SECOND_DELIVERY_BATCH
     wh = Warehouse(spark, run_folder(spark, "typed_sales"))
     raw = read_table(spark, folder, "raw_sales")
     schema = raw.schema
