@@ -48,7 +48,11 @@ def cast_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 class Warehouse:
-    """Versioned Parquet tables grouped into layers below ``root``."""
+    """Versioned Parquet tables grouped into layers below ``root``.
+
+    Each table has one writer at a time (an upsert reads the current version and
+    commits the next one); readers may run alongside it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -56,6 +60,9 @@ class Warehouse:
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        # Last version number this store wrote per table: the next write then
+        # needs one existence check instead of a listing of all versions.
+        self._last: dict[tuple[str, str], int] = {}
 
     # -- paths -----------------------------------------------------------------
     def table_path(self, layer: str, table: str) -> str:
@@ -126,7 +133,7 @@ class Warehouse:
         table does not exist yet and returns None otherwise; ``error`` raises if
         it exists. Returns the path written.
         """
-        current = self.current_path(layer, table)
+        current = self.current_path(layer, table) if mode != "overwrite" else None
         if mode == "ignore" and current is not None:
             return None
         if mode == "error" and current is not None:
@@ -135,9 +142,7 @@ class Warehouse:
         if writer_mode == "append":
             path = current
         else:
-            # Past every existing folder, committed or left by a failed write.
-            numbers = self._version_numbers(layer, table)
-            path = self._version_path(layer, table, (numbers[-1] + 1) if numbers else 1)
+            path = self._next_version_path(layer, table)
         writer = df.write.mode(writer_mode)
         parts = list(partition_by)
         if parts:
@@ -145,6 +150,20 @@ class Warehouse:
         writer.parquet(path)
         return path
 
+    def _next_version_path(self, layer: str, table: str) -> str:
+        """A version folder past every existing one, committed or left by a failed write."""
+        key = (layer, table.lower())
+        hint = self._last.get(key)
+        if hint is not None:
+            path = self._version_path(layer, table, hint + 1)
+            if not self._fs(path).exists(self._Path(path)):
+                self._last[key] = hint + 1
+                return path
+        numbers = self._version_numbers(layer, table)
+        number = (numbers[-1] + 1) if numbers else 1
+        self._last[key] = number
+        return self._version_path(layer, table, number)
+
     def row_count(self, layer: str, table: str) -> int | None:
         if not self.exists(layer, table):
             return None
