@@ -87,10 +87,10 @@ class ChunkTable:
         found = []
         for text in texts:
             chunks = self.chunks(text)
-            if new := list(set(chunks) - self.ids.keys()):
+            if new := list(set(chunks).difference(self.ids)):
                 if len(self.ids) > self.limit:
                     self._clear()
-                    new = list(set(chunks) - self.ids.keys())
+                    new = list(set(chunks).difference(self.ids))
                 for chunk, ids in zip(new, self.processor.encode(new, num_threads=1)):
                     self.ids[chunk] = array("i", ids).tobytes()
             found.append(b"".join(map(self.ids.__getitem__, chunks)) + self.end)
