@@ -55,7 +55,8 @@ def cuts_at_markers(model: bytes) -> bool:
 class ChunkTable:
     """The ids of distinct chunks, packed as 32-bit integers.
 
-    The table starts anew when it holds ``limit`` chunks, which bounds its memory.
+    The table starts anew when it would hold over ``limit`` chunks, so that it never
+    has more than those or the ones of a single call.
     """
 
     def __init__(self, model: bytes, limit: int = 400_000):
@@ -84,17 +85,15 @@ class ChunkTable:
         """The ids of each text and one end id."""
         if not self.by_chunk:
             return [array("i", ids).tobytes() + self.end for ids in self.processor.encode(texts, num_threads=1)]
-        found = []
-        for text in texts:
-            chunks = self.chunks(text)
-            if new := list(set(chunks).difference(self.ids)):
-                if len(self.ids) > self.limit:
-                    self._clear()
-                    new = list(set(chunks).difference(self.ids))
-                for chunk, ids in zip(new, self.processor.encode(new, num_threads=1)):
-                    self.ids[chunk] = array("i", ids).tobytes()
-            found.append(b"".join(map(self.ids.__getitem__, chunks)) + self.end)
-        return found
+        cut = [self.chunks(text) for text in texts]
+        new = set().union(*cut).difference(self.ids)
+        if len(self.ids) + len(new) > self.limit:
+            self._clear()
+            new = set().union(*cut).difference(self.ids)
+        new = list(new)
+        for chunk, ids in zip(new, self.processor.encode(new, num_threads=1)):
+            self.ids[chunk] = array("i", ids).tobytes()
+        return [b"".join(map(self.ids.__getitem__, chunks)) + self.end for chunks in cut]
 
 
 def encode(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
@@ -131,7 +130,9 @@ def decode(encoded: DataFrame, model: bytes, ids: str = "ids") -> DataFrame:
 
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            texts = [processor.decode(row.as_py()) if row.is_valid and len(row) else "" for row in batch.column(ids)]
+            column = batch.column(ids)
+            values, ends = column.flatten().to_numpy(), np.cumsum([0, *column.value_lengths().fill_null(0).to_pylist()])
+            texts = [processor.decode(values[a:b].tolist()) if b > a else "" for a, b in zip(ends, ends[1:])]
             yield append(batch, schema, [pa.array(texts, pa.string())])
 
     return encoded.mapInArrow(run, schema)
