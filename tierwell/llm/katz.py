@@ -14,7 +14,7 @@ gathered in one place.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +27,24 @@ from tierwell.sources.tables import read_table
 SHARD_BYTES = 16 << 20
 DISCOUNTED = 5  # larger counts are taken as they are
 _END = b""  # no word is empty
-_SENT = "bucket int, shard long, keys binary, counts binary"
+_SENT = "bucket int, shard long, n int, keys binary, counts binary"
 _RECEIVED = "shard long, bucket int, totals binary, owner binary, stats array<long>"
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return pa.compress(values.tobytes(), codec="zstd", asbytes=True) if len(values) else b""
+    """Compressed values, with the first bytes of all together, then the second ones, and so on."""
+    if not len(values):
+        return b""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
 
 
 def _unpack(data: bytes, n: int, kind) -> np.ndarray:
-    size = np.dtype(kind).itemsize * n
-    return np.frombuffer(pa.decompress(data, decompressed_size=size, codec="zstd") if n else b"", kind)
+    if not n:
+        return np.zeros(0, kind)
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, decompressed_size=width * n, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).reshape(n)
 
 
 def tokenised(docs: DataFrame, doc_id: str, text: str, learn: str) -> DataFrame:
@@ -102,11 +109,12 @@ class Shard:
     def requests(self, keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.Table:
         """What goes to each partition of a table: sorted keys and their values."""
         at, order = _places(keys, buckets)
-        rows = [(b, self.row["shard"], keys[order[i:j]].tobytes(), _pack(values[order[i:j]]))
+        # Sorted keys lie close together, so their distances pack better.
+        rows = [(b, self.row["shard"], int(j - i), _pack(np.diff(keys[order[i:j]], prepend=np.uint64(0))), _pack(values[order[i:j]]))
                 for b, (i, j) in enumerate(zip(at, at[1:])) if j > i]
-        columns = list(zip(*rows)) or [[]] * 4
-        kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["bucket", "shard", "keys", "counts"])
+        columns = list(zip(*rows)) or [[]] * 5
+        kinds = (pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
+        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["bucket", "shard", "n", "keys", "counts"])
 
 
 def _places(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,16 +124,18 @@ def _places(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return np.append(np.searchsorted(keys[order], np.array([b * width for b in range(buckets)], np.uint64)), len(keys)), order
 
 
-def totals(sent: DataFrame, columns: int = 1) -> DataFrame:
+def totals(sent: DataFrame, columns: int = 1, answer: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """Sum the values of equal keys over all shards and answer each shard in its own order.
 
+    The answer for a key is its sum, or what ``answer`` makes of its sums.
+
     One shard of each key is marked as its owner. ``stats`` has the number of keys
     with a sum and how many have the sums 1, 2, ..., once for each partition.
     """
 
     def run(table: pa.Table) -> pa.Table:
-        keys = [np.frombuffer(k.as_py(), np.uint64) for k in table["keys"]]
-        sizes = [len(k) for k in keys]
+        sizes = table["n"].to_pylist()
+        keys = [np.cumsum(_unpack(k.as_py(), n, np.uint64), dtype=np.uint64) for k, n in zip(table["keys"], sizes)]
         values = np.concatenate([_unpack(v.as_py(), n * columns, np.float64).reshape(n, columns)
                                  for v, n in zip(table["counts"], sizes)])
         _, first, inverse = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
@@ -134,6 +144,7 @@ def totals(sent: DataFrame, columns: int = 1) -> DataFrame:
         owner[first] = 1
         counts = np.bincount(np.minimum(whole[:, 0], DISCOUNTED + 2).astype(np.int64), minlength=DISCOUNTED + 3)
         stats = [int((whole[:, 0] > 0).sum()), *counts[1:DISCOUNTED + 2].tolist()]
+        whole = answer(whole) if answer else whole[:, 0]
         ends = np.cumsum([0, *sizes])
         cut = list(zip(ends, ends[1:]))
         return pa.table([
@@ -145,17 +156,26 @@ def totals(sent: DataFrame, columns: int = 1) -> DataFrame:
     return sent.groupBy("bucket").applyInArrow(run, _RECEIVED)
 
 
-def _received(rows: pa.Table, keys: np.ndarray, buckets: int, columns: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def _received(rows: pa.Table, keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The totals and owner marks for ``keys`` from the answers of all partitions."""
     at, order = _places(keys, buckets)
-    whole, owner = np.zeros((len(keys), columns)), np.zeros(len(keys), bool)
+    whole, owner = np.zeros(len(keys)), np.zeros(len(keys), bool)
     for bucket, data, mine in zip(*(rows[c].to_pylist() for c in ("bucket", "totals", "owner"))):
         part = order[at[bucket]:at[bucket + 1]]
-        whole[part] = _unpack(data, len(part) * columns, np.float64).reshape(-1, columns)
+        whole[part] = _unpack(data, len(part), np.float64)
         owner[part] = _unpack(mine, len(part), np.uint8) == 1
     return whole, owner
 
 
+def backoffs(sums: np.ndarray) -> np.ndarray:
+    """What scales single words behind a context, from the shares of its pairs and what their words have alone.
+
+    Negative, and for a share of one, where the pairs leave nothing over.
+    """
+    left = 1 - sums[:, 0]
+    return np.where(left < 1e-9, -1.0, left) / np.maximum(1 - sums[:, 1], 1e-12)
+
+
 def discounts(spectrum: list[int]) -> np.ndarray:
     """The factor for counts 0 to :data:`DISCOUNTED`, then 1, from how many n-grams have each count.
 
@@ -238,7 +258,7 @@ def score(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str = "text
         count, _ = _received(right.filter(pa.array(kind == 0)), shard.words, buckets)
         distinct, keys, _, inverse = shard.bigrams()
         both, owner = _received(right.filter(pa.array(kind == 1)), keys, buckets)
-        return shard, count[:, 0], distinct // len(shard.words), distinct % len(shard.words), both[:, 0], owner, inverse
+        return shard, count, distinct // len(shard.words), distinct % len(shard.words), both, owner, inverse
 
     def sent_sums(left: pa.Table, right: pa.Table) -> pa.Table:
         """For each context the discounted share of the pairs that this shard owns, and what their words have alone."""
@@ -249,16 +269,16 @@ def score(docs: DataFrame, learn: str, doc_id: str = "doc_id", text: str = "text
         return shard.requests(shard.words, sums, buckets)
 
     grouped = shards.groupBy("shard")
-    sums = totals(grouped.cogroup(answers.groupBy("shard")).applyInArrow(sent_sums, _SENT), columns=2)
-    answers = stored(spark, answers.unionByName(sums.withColumn("kind", F.lit(2)).drop("stats")), "answers")
+    sums = stored(spark, totals(grouped.cogroup(answers.groupBy("shard")).applyInArrow(sent_sums, _SENT), 2, backoffs), "sums")
+    answers = answers.unionByName(sums.withColumn("kind", F.lit(2)).drop("stats"))
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def scored(left: pa.Table, right: pa.Table) -> pa.Table:
         shard, count, first, second, both, _, inverse = known(left, right)
-        sums, _ = _received(right.filter(pa.array(right["kind"].to_numpy() == 2)), shard.words, buckets, 2)
+        backoff, _ = _received(right.filter(pa.array(right["kind"].to_numpy() == 2)), shard.words, buckets)
         # A context whose pairs are all frequent loses nothing; it gives up the share of one occurrence.
-        keep = np.where(sums[:, 0] > 1 - 1e-9, count / (count + 1), 1.0)
-        backoff = np.where(count > 0, (1 - keep * sums[:, 0]) / np.maximum(1 - sums[:, 1], 1e-12), 1.0)
+        keep = np.where(backoff < 0, count / (count + 1), 1.0)
+        backoff = np.where(count == 0, 1.0, np.where(backoff < 0, -backoff / (count + 1), backoff))
         chance = np.where(both > 0, keep[first] * model.pair(both, count[first]), backoff[first] * model.word(count[second]))
         base = np.log10((count + 0.1) / (model.tokens + 0.1 * (model.distinct + 1)))
         sizes = np.array(shard.row["sizes"])
