@@ -9,7 +9,7 @@ are counted exactly, and the result stays the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -48,17 +48,23 @@ def filter_bits(keys: np.ndarray, size: int = FILTER_BITS) -> tuple[np.ndarray,
     return keys & last, (keys >> np.uint64(32)) & last
 
 
-def twice_seen(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS) -> np.ndarray:
-    """A Bloom filter, packed into bytes, of the lines that more than one document may have.
+def line_hashes(text: str | None, min_chars: int = MIN_CHARS) -> np.ndarray:
+    """A 64-bit hash of each different line of a text."""
+    return np.frombuffer(b"".join(_keys(text, min_chars)), np.uint64)[::2]
 
-    It knows each repeated line for certain and few others. Merging is bitwise:
+
+def twice_seen(docs: DataFrame, text: str = "text",
+               hashes: Callable[[str | None], np.ndarray] = line_hashes) -> np.ndarray:
+    """A Bloom filter, packed into bytes, of the ``hashes`` that all texts together have more than once.
+
+    It knows each repeated one for certain and few others. Merging is bitwise:
     what is once-seen on both sides, or twice-seen on either, is twice-seen.
     """
     schema = T.StructType([T.StructField("segment", T.IntegerType()), T.StructField("once", T.BinaryType()),
                            T.StructField("twice", T.BinaryType())])
 
-    def rows(digests: list[bytes]) -> pa.RecordBatch:
-        keys, count = np.unique(np.frombuffer(b"".join(digests), np.uint64)[::2], return_counts=True)
+    def rows(found: list[np.ndarray]) -> pa.RecordBatch:
+        keys, count = np.unique(np.concatenate(found), return_counts=True)
         once, twice = (np.unique(np.concatenate(filter_bits(k))) for k in (keys, keys[count > 1]))
         edges = np.arange(0, FILTER_BITS + 1, SEGMENT_BITS, dtype=np.uint64)
         cut = [np.searchsorted(bits, edges) for bits in (once, twice)]
@@ -70,15 +76,14 @@ def twice_seen(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS)
             names=schema.names)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digests: list[bytes] = []
+        found: list[np.ndarray] = []
         for batch in slices(batches, text):
-            for value in batch.column(text).to_pylist():
-                digests.extend(_keys(value, min_chars))
-            if len(digests) >= _FLUSH:
-                yield rows(digests)
-                digests = []
-        if digests:
-            yield rows(digests)
+            found.extend(map(hashes, batch.column(text).to_pylist()))
+            if sum(map(len, found)) >= _FLUSH:
+                yield rows(found)
+                found = []
+        if sum(map(len, found)):
+            yield rows(found)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def result() -> pa.RecordBatch:
@@ -109,6 +114,14 @@ def twice_seen(docs: DataFrame, text: str = "text", min_chars: int = MIN_CHARS)
     return packed
 
 
+def knows(packed: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether a packed filter has all bits of each key."""
+    hit = np.ones(len(keys), bool)
+    for bit in filter_bits(keys):
+        hit &= (packed[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return hit
+
+
 def suspected_lines(docs: DataFrame, packed: np.ndarray, doc_id: str = "doc_id", text: str = "text",
                     min_chars: int = MIN_CHARS) -> DataFrame:
     """(document, line key) of the lines that the twice-seen filter knows, once a row of ``docs``."""
@@ -123,9 +136,7 @@ def suspected_lines(docs: DataFrame, packed: np.ndarray, doc_id: str = "doc_id",
             digests = [key for keys in found for key in keys]
             if not digests:
                 continue
-            hit = np.ones(len(digests), bool)
-            for bit in filter_bits(np.frombuffer(b"".join(digests), np.uint64)[::2]):
-                hit &= (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            hit = knows(known, np.frombuffer(b"".join(digests), np.uint64)[::2])
             rows = np.repeat(np.arange(len(found)), [len(keys) for keys in found])[hit]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows)), pa.array([digests[i] for i in np.flatnonzero(hit)], pa.binary())],
@@ -155,7 +166,8 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     """
     docs = without(docs, ["n_lines", "n_dropped"])
     spark = docs.sparkSession
-    found = stored(spark, suspected_lines(docs, twice_seen(docs, text, min_chars), doc_id, text, min_chars), "lines")
+    found = stored(spark, suspected_lines(
+        docs, twice_seen(docs, text, lambda t: line_hashes(t, min_chars)), doc_id, text, min_chars), "lines")
     # Counting (line, document) pairs first spreads a line that most documents have over many tasks.
     holders = (found.distinct().groupBy("key")
                .agg(F.count("*").alias("__n"), F.max(doc_id).alias("__last")).where(F.col("__n") >= min_documents))
