@@ -24,6 +24,7 @@ from tierwell.sources.tables import read_table
 LENGTH = 200
 GRAM = 32
 SHARD_BYTES = 4 << 20
+ARRAY_BYTES = 1 << 20
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -68,10 +69,11 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     if n < 2:
         return np.arange(n)
     # Types from the end: equal neighbours have the type of what follows them.
-    change = np.append(np.sign(text[1:].astype(np.int16) - text[:-1]), -1)
-    last = np.where(change != 0, np.arange(n), n)
+    change = np.full(n, -1, np.int8)
+    change[:-1] = (text[1:] > text[:-1]).view(np.int8) - (text[1:] < text[:-1]).view(np.int8)
+    last = np.where(change != 0, np.arange(n, dtype=np.int32), np.int32(n - 1))
     smaller = change[np.minimum.accumulate(last[::-1])[::-1]] > 0
-    lms = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
+    lms = (np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1).astype(np.int32)
     order = _induce(text, smaller, lms)
     if len(lms) > 1:
         is_lms = np.zeros(n, bool)
@@ -84,47 +86,45 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 
 def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np.ndarray:
     """Order all suffixes from LMS suffixes in order, one first byte at a time."""
-    start = _by_byte(text, lms)
-    large: list[list[np.ndarray]] = [[] for _ in range(256)]
-    _give(text, np.array([len(text) - 1]) if not smaller[-1] else np.zeros(0, np.int64), large)
+    start, large, small = ([[] for _ in range(256)] for _ in range(3))
+    _give(text, lms, start)
+    if not smaller[-1]:
+        _give(text, np.array([len(text) - 1], np.int32), large)
+
+    def induce(at: np.ndarray, size: bool, buckets: list[list[np.ndarray]]) -> None:
+        before = at[at > 0] - 1
+        _give(text, before[smaller[before] == size], buckets)
+
+    def drain(bucket: list[np.ndarray], size: bool, buckets: list[list[np.ndarray]]) -> None:
+        done = 0
+        while done < len(bucket):  # grows while equal bytes run on
+            part, done = np.concatenate(bucket[done:]), len(bucket)
+            induce(part, size, buckets)
+
     for byte in range(256):
-        i = 0
-        while i < len(large[byte]):  # grows while equal bytes run on
-            before = large[byte][i] - 1
-            before = before[before >= 0]
-            _give(text, before[~smaller[before]], large)
-            i += 1
-        if len(start[byte]):
-            before = start[byte] - 1
-            _give(text, before[before >= 0], large)
-    small: list[list[np.ndarray]] = [[] for _ in range(256)]
+        drain(large[byte], False, large)
+        for part in start[byte]:
+            induce(part, False, large)
     result = []
-    for byte in reversed(range(256)):
-        i = 0
-        while i < len(small[byte]):  # from the last suffix of the bucket to its first
-            before = small[byte][i] - 1
-            before = before[before >= 0]
-            _give(text, before[smaller[before]], small)
-            i += 1
-        for part in reversed(large[byte]):
-            before = part[::-1] - 1
-            before = before[before >= 0]
-            _give(text, before[smaller[before]], small)
-        result += [*small[byte], *(part[::-1] for part in reversed(large[byte]))]
+    for byte in reversed(range(256)):  # from the last suffix of each bucket to its first
+        drain(small[byte], True, small)
+        result += small[byte]
+        if large[byte]:
+            part = np.concatenate(large[byte])[::-1]
+            induce(part, True, small)
+            result.append(part)
     return np.concatenate(result)[::-1]
 
 
-def _by_byte(text: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
-    first = text[at]
-    return np.split(at[np.argsort(first, kind="stable")], np.cumsum(np.bincount(first, minlength=256))[:-1])
-
-
 def _give(text: np.ndarray, at: np.ndarray, buckets: list[list[np.ndarray]]) -> None:
     """Append positions to the buckets of their bytes, in order."""
     if len(at):
-        for byte, part in enumerate(_by_byte(text, at)):
-            if len(part):
-                buckets[byte].append(part)
+        first = text[at]
+        order = np.argsort(first, kind="stable")
+        at, first = at[order], first[order]
+        edges = [0, *(np.flatnonzero(np.diff(first)) + 1).tolist(), len(at)]
+        for i, j in zip(edges, edges[1:]):
+            buckets[first[i]].append(at[i:j])
 
 
 def _names(text: np.ndarray, lms: np.ndarray, lms_order: np.ndarray) -> np.ndarray:
@@ -151,10 +151,10 @@ def _names(text: np.ndarray, lms: np.ndarray, lms_order: np.ndarray) -> np.ndarr
 def _rank_order(rank: np.ndarray) -> np.ndarray:
     """The order of the suffixes of the text of names, each round sorting by twice as many of them."""
     n, step = len(rank), 1
-    while True:
+    while n:
         key = rank * (n + 1)
         key[:n - step] += rank[step:] + 1
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
         rank = np.empty(n, np.int64)
         rank[order] = new
@@ -173,8 +173,9 @@ def repeated_starts(text: np.ndarray, left: np.ndarray, length: int = LENGTH) ->
     order = suffix_array(text)
     order = order[left[order] >= length]
     here, front = order[1:], order[:-1]
-    for offset in range(length):
-        equal = text[here + offset] == text[front + offset]
+    eight = np.ndarray(max(0, len(text) - 7), np.uint64, np.ascontiguousarray(text), strides=(1,))
+    for offset in (*range(0, length - 8, 8), length - 8):
+        equal = eight[here + offset] == eight[front + offset]
         here, front = here[equal], front[equal]
     found = np.zeros(len(text), bool)
     found[here] = found[front] = True
@@ -202,16 +203,20 @@ def repeats(found: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYT
         anchor = table["anchor"].to_numpy()
         _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
         runs: list[list[tuple[int, int]]] = [[(0, len(p))] if n > 1 and len(p) >= length else [] for p, n in zip(parts, counts)]
-        # Whole repeats are settled; of the others those with company need the array.
+        # Whole repeats are settled; of the others those with company need an array, anchor by anchor.
         lone = np.zeros(len(size), bool)
         lone[group[counts == 1]] = True
         rows = np.flatnonzero(lone[group] & (size[group] > 1))
-        if len(rows):
-            text = np.frombuffer(b"".join(parts[i] for i in rows), np.uint8)
-            sizes = np.array([len(parts[i]) for i in rows])
-            ends = np.cumsum(sizes)
-            starts = repeated_starts(text, np.repeat(ends, sizes) - np.arange(len(text)), length)
-            for i, end, width in zip(rows.tolist(), ends.tolist(), sizes.tolist()):
+        rows = rows[np.argsort(group[rows], kind="stable")]
+        block = np.cumsum([len(parts[i]) for i in rows]) // ARRAY_BYTES
+        new_group = np.flatnonzero(np.diff(group[rows])) + 1
+        cuts = new_group[np.diff(block[np.append(0, new_group)]) > 0] if len(new_group) else new_group
+        for some in np.split(rows, cuts) if len(rows) else ():
+            text = np.frombuffer(b"".join(parts[i] for i in some), np.uint8)
+            sizes = np.array([len(parts[i]) for i in some], np.int32)
+            ends = np.cumsum(sizes, dtype=np.int32)
+            starts = repeated_starts(text, np.repeat(ends, sizes) - np.arange(len(text), dtype=np.int32), length)
+            for i, end, width in zip(some.tolist(), ends.tolist(), sizes.tolist()):
                 if counts[i] == 1:
                     runs[i] = _covered(starts[end - width:end], length)
         keep = [i for i, r in enumerate(runs) if r]
