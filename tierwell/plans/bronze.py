@@ -73,25 +73,12 @@ def upsert_table(warehouse: Warehouse, layer: str, table: str, source: DataFrame
         target = warehouse.read(layer, table)
     else:
         target = empty_like(warehouse.spark, source.schema)
-    merged = keep_layout(merge_upsert(target, source, keys, newer_col=newer_col, tiebreak=tiebreak),
-                         target)
+    merged = merge_upsert(target, source, keys, newer_col=newer_col, tiebreak=tiebreak)
     if observation is not None:
         merged = merged.observe(observation, F.count(F.lit(1)).alias("rows"))
     warehouse.write(merged, layer, table)
 
 
-def keep_layout(merged: DataFrame, target: DataFrame) -> DataFrame:
-    """Keep a merged table at its target's partition count.
-
-    The default upsert unions the delivery's partitions onto the target's, so
-    without this every merge would add files and repeated merges would read
-    ever more of them. Coalescing to the target's file count (a listing, not a
-    job) merges partitions without a shuffle.
-    """
-    target_files = len(target.inputFiles())
-    return merged.coalesce(target_files) if target_files else merged
-
-
 @dataclass
 class _Entry:
     table_name: str
@@ -218,7 +205,7 @@ def replay_deliveries(warehouse: Warehouse, raw: DataFrame, key: str, table: str
         delivery = spark.read.schema(schema).parquet(f"{stage_path}/__delivery={b}")
         target = (spark.read.schema(schema).parquet(current) if current is not None
                   else empty_like(spark, schema))
-        merged = keep_layout(merge_upsert(target, delivery, key, tiebreak=tiebreak), target)
+        merged = merge_upsert(target, delivery, key, tiebreak=tiebreak)
         current = warehouse.write(merged, "bronze", table)
     return warehouse.read("bronze", table)
 

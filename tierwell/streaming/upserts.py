@@ -28,8 +28,11 @@ DAY_COL = "received_day"
 
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A Parquet file stream over ``folder`` with a declared schema."""
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream over ``folder`` with a declared schema.
+
+    All waiting files form one micro-batch, so a table is rewritten once for them,
+    unless ``max_files_per_trigger`` limits their number."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
