@@ -251,24 +251,30 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> Da
     docs = without(docs, ["kept", "n_bytes", "n_removed", "n_spans", "__key", "__runs"])
     spark = docs.sparkSession
     packed = spark.sparkContext.broadcast(twice_seen(docs, text, lambda t: anchors((t or "").encode(), length)[0]))
-    texts = docs.select(text)
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["key", "start", "anchor", "place", "bytes"]
-        for batch in slices(batches, text, 1 << 20):
-            rows = [(xxhash.xxh64_intdigest(data, 42), start, anchor, xxhash.xxh3_64_intdigest(part), part)
-                    for data in ((t or "").encode() for t in batch.column(0).to_pylist())
-                    for anchor, start, part in _surroundings(data, packed.value, length)]
-            if rows:
-                key, start, anchor, place, part = zip(*rows)
-                signed = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
-                yield pa.RecordBatch.from_arrays([signed(key), pa.array(start, pa.int32()), pa.array(anchor, pa.int64()),
-                                                  signed(place), pa.array(part, pa.binary())], names=names)
-
-    found = texts.mapInArrow(places, "key long, start int, anchor long, place long, bytes binary")
-    distinct = found.groupBy("anchor", "place").agg(F.count("*").alias("n"), F.first("bytes").alias("bytes"))
+
+    kinds = {"key": "long", "start": "int", "anchor": "long", "place": "long", "bytes": "binary"}
+
+    def places(*wanted: str) -> DataFrame:
+        """The surroundings of suspected anchors in all texts, with the ``wanted`` columns."""
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            signed = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
+            for batch in slices(batches, text, 1 << 20):
+                rows = [(xxhash.xxh64_intdigest(data, 42), start, anchor, xxhash.xxh3_64_intdigest(part), part)
+                        for data in ((t or "").encode() for t in batch.column(0).to_pylist())
+                        for anchor, start, part in _surroundings(data, packed.value, length)]
+                if rows:
+                    found = dict(zip(kinds, zip(*rows)))
+                    yield pa.RecordBatch.from_arrays(
+                        [signed(found[c]) if c in ("key", "place") else
+                         pa.array(found[c], {"start": pa.int32(), "anchor": pa.int64(), "bytes": pa.binary()}[c])
+                         for c in wanted], names=list(wanted))
+
+        return docs.select(text).mapInArrow(run, ", ".join(f"{c} {kinds[c]}" for c in wanted))
+
+    distinct = places("anchor", "place", "bytes").groupBy("anchor", "place").agg(
+        F.count("*").alias("n"), F.first("bytes").alias("bytes"))
     runs = stored(spark, repeats(stored(spark, distinct, "surroundings"), length), "repeats")
-    where = found.select("key", "start", "place").distinct()  # copies of a text share their places
+    where = places("key", "start", "place").distinct()  # copies of a text share their places
     spans = where.join(runs, "place").select("key", F.transform("runs", lambda r: F.struct(
         (r["start"] + F.col("start")).alias("start"), (r["end"] + F.col("start")).alias("end"))).alias("runs"))
     spans = spans.groupBy("key").agg(F.flatten(F.collect_list("runs")).alias("__runs")).withColumnRenamed("key", "__key")
