@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from tierwell.plans.assistant import (
@@ -25,7 +26,7 @@ def test_sql_standin_templates():
     sql = sql_standin("p", {"rewritten": "What is the defect rate by product type?"})
     assert sql == ("SELECT product_type, SUM(defects) / NULLIF(SUM(units), 0) AS defect_rate "
                    "FROM fct_readings GROUP BY 1 ORDER BY 1")
-    assert "WHERE machine_type IN ('Spot Welder')" in sql_standin(
+    assert "WHERE month(ts) = 6 AND lower(machine_type) = 'spot welder'" in sql_standin(
         "p", {"rewritten": "What was the average pressure for Spot Welder machines in June?"})
     assert is_query(sql)
     try:
@@ -36,6 +37,40 @@ def test_sql_standin_templates():
         raise AssertionError("an action question must not become SQL")
 
 
+def test_questions_keep_their_conditions(spark):
+    """Result rows of whole questions over readings made up for the test."""
+    spark.createDataFrame([
+        ("A", "Stamping Press", "Gear Hub M", "2024-09-03", 300, 4, 1.0),
+        ("B", "Stamping Press", "Gear Hub M", "2024-09-04", 100, 1, 2.0),
+        ("B", "Stamping Press", "Panel X", "2024-08-04", 900, 2, 3.0),
+        ("C", "New Lathe", "Panel X", "2024-08-05", 10, 3, 4.0)],
+        "machine_id string, machine_type string, product_type string, day string, downtime_min int, "
+        "defects int, vibration double").withColumn("ts", F.to_timestamp("day")).createOrReplaceTempView("fct_readings")
+
+    def ask(question):
+        return [tuple(r) for r in spark.sql(sql_standin("p", {"rewritten": question})).collect()]
+
+    assert ask("Which Stamping Press had the most downtime in September?") == [("A", 300)]
+    assert ask("Which Stamping Press had the most downtime in 2024-08?") == [("B", 900)]
+    assert ask("List machines that were down for more than 299 minutes?") == [("A", 300), ("B", 1000)]
+    assert ask("How many defects did Panel X have last month?") == [(5,)]
+    assert ask("How many defects did Gear Hub M have in the third quarter of 2024?") == [(5,)]
+    assert ask("Compare vibration between New Lathe and Stamping Press machines?") == [
+        ("New Lathe", 4.0), ("Stamping Press", 2.0)]
+    assert abs(ask("Is there a correlation between vibration and defects?")[0][0] + 0.2) < 1e-9
+    spark.catalog.dropTempView("fct_readings")
+
+
+@pytest.mark.parametrize("question, error", [
+    ("And pressure?", "needs_history"),
+    ("Average temperature on night shifts?", "not_understood: night shifts"),
+    ("Why are Bore Mill machines failing so often?", "not_understood: bore mill so often"),
+])
+def test_questions_not_understood_are_errors(question, error):
+    with pytest.raises(ValueError, match=error):
+        sql_standin("p", {"rewritten": question})
+
+
 def test_chart_standin():
     profile = [{"column_position": 1, "column_name": "day", "kind": "temporal"},
                {"column_position": 2, "column_name": "units", "kind": "numeric", "min_value": 1.0,
@@ -47,9 +82,10 @@ def test_chart_standin():
 
 def test_intent_label(spark):
     df = spark.createDataFrame([("Turn off machine 54 now",), ("Can you suggest what to check next?",),
-                                ("Show total units per machine type",), (None,)], "q string")
+                                ("Show total units per machine type",), (None,),
+                                ("Which machines stop most often?",)], "q string")
     assert [r.i for r in df.select(intent_label(F.col("q")).alias("i")).collect()] == \
-        ["action", "suggestion", "data", None]
+        ["action", "suggestion", "data", None, "data"]
 
 
 def test_statement_guard():
