@@ -45,15 +45,3 @@ def test_chart_profile_kinds(spark):
     assert prof["n"].kind == "numeric" and prof["n"].median == 2.0
     assert prof["s"].kind == "categorical" and prof["s"].nulls == 1 and prof["s"].distinct_count == 1
     assert prof["t"].kind == "temporal" and prof["t"].q1 is None
-
-
-def test_skew_safe_left_join_matches_plain_join(spark):
-    from tierwell.operators.joins import hot_keys, skew_safe_left_join
-    left = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i}") for i in range(300)] + [(999, None)],
-                                 "id int, k string")
-    right = spark.createDataFrame([("hot", 1), ("k3", 2), ("k6", 3)], "rk string, v int")
-    assert hot_keys(left, ["k"], max_keys=8) == [("hot",)]
-    guarded = skew_safe_left_join(left, right, ["k"], ["rk"], skew_guard=True)
-    plain = left.join(right, left["k"] == right["rk"], "left")
-    assert guarded.count() == 301
-    assert guarded.exceptAll(plain).count() == 0 and plain.exceptAll(guarded).count() == 0

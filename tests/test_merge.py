@@ -111,3 +111,36 @@ def test_upsert_keys_are_the_union_of_both_sides(spark, old, new):
     by_key = {r.k: (r.v, r.val) for r in merged}
     for r in source.collect():
         assert by_key[r.k] == (r.v, r.val)
+
+
+def test_small_delivery_leaves_the_target_unshuffled(spark, tmp_path):
+    spark.range(200_000).selectExpr("cast(id as int) k", "1 v", "'a' val").write.parquet(f"{tmp_path}/t")
+    spark.createDataFrame([(5, 2, "b"), (-1, 1, "c")], SCHEMA).write.parquet(f"{tmp_path}/s")
+    target, source = spark.read.parquet(f"{tmp_path}/t"), spark.read.parquet(f"{tmp_path}/s")
+    for merged in (merge_upsert(target, source, "k", newer_col="v"), audit_flags(target, source, "k")):
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 2
+        assert merged.count() == 200_001
+
+
+def test_first_small_delivery_does_not_fix_the_file_count(spark, tmp_path):
+    from tierwell.plans.bronze import upsert_table
+    from tierwell.sources.tables import Warehouse
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    upsert_table(wh, "bronze", "t", spark.createDataFrame([(1, 1, "a")], SCHEMA), "k", newer_col="v", tiebreak=())
+    many = spark.range(0, 1000, 1, 6).selectExpr("cast(id as int) k", "2 v", "'b' val")
+    stored = upsert_table(wh, "bronze", "t", many, "k", newer_col="v", tiebreak=())
+    assert stored.count() == 1000
+    assert wh.read("bronze", "t").count() == 1000
+    assert len(wh.read("bronze", "t").inputFiles()) > 1
+
+
+def test_composite_control_key(spark, tmp_path):
+    from tierwell.plans.bronze import raw_to_bronze
+    from tierwell.sources.tables import Warehouse
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    raw = spark.createDataFrame([(1, "x", 1), (1, "x", 2), (1, "y", 1)], "a int, b string, date_inserted int")
+    control = spark.createDataFrame([("raw_pair", "A, b", "Y")],
+                                    "table_name string, primary_key string, table_creation string")
+    assert [r.rows_written for r in raw_to_bronze({"raw_pair": raw}, control, wh, tiebreak=()).collect()] == [2]
+    assert sorted(tuple(r) for r in wh.read("bronze", "raw_pair").collect()) == [(1, "x", 2), (1, "y", 1)]

@@ -62,16 +62,6 @@ def test_fact_dimension_orphans(spark, sf001):
     assert all(orphans == 0 for _, orphans in out.values())
 
 
-def test_fact_load_same_with_hot_key_split(spark, sf001):
-    specs = {s.target: s for s in silver.read_mapping(bronze.read_table(spark, sf001, "column_mapping"))}
-    parent = silver.Parent("raw_sales", bronze.snapshot(bronze.read_table(spark, sf001, "raw_sales"),
-                                                        "transaction_id"), ["transaction_id"])
-    dims = {n: (specs[n], silver.dimension_load(parent, specs[n])[0]) for n in ("dim_customer", "dim_product")}
-    plain, _ = silver.fact_load(parent, specs["fct_transactions"], dims, skew_guard=False)
-    split, _ = silver.fact_load(parent, specs["fct_transactions"], dims, skew_guard=True)
-    assert _same(plain, split)
-
-
 def test_raw_to_bronze_isolates_a_failed_table(spark, tmp_path):
     from tierwell.sources.tables import Warehouse as Store
     wh = Store(spark, str(tmp_path / "wh"))

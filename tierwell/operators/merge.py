@@ -74,14 +74,19 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: str | Sequence[str]
         # Carry target-only values across, then compare whole rows.
         src = src.join(target.select(*keys, *carried), on=keys, how="left")
     src = src.select(*target.columns)
-    both = target.unionByName(src)
+    # Only rows whose key is delivered are compared; the rest of the target passes
+    # through, so a small delivery is broadcast and the target isn't shuffled.
+    delivered = src.select(*keys)
+    both = target.join(delivered, on=keys, how="left_semi").select(*target.columns).unionByName(src)
     order = order_columns(both.select(*[c for c in target.columns if c not in carried]),
                           keys, newer_col, tiebreak)
     payload = [c for c in target.columns if c not in order and c not in keys]
     picked = both.groupBy(*keys).agg(
         F.max(F.struct(*[F.col(c) for c in order + payload])).alias(_PICK))
-    return picked.select(*[F.col(k) if k in keys else F.col(f"{_PICK}.{k}").alias(k)
-                           for k in target.columns])
+    picked = picked.select(*[F.col(k) if k in keys else F.col(f"{_PICK}.{k}").alias(k)
+                             for k in target.columns])
+    kept = target.join(delivered, on=keys, how="left_anti").select(*target.columns)
+    return kept.unionByName(picked)
 
 
 def audit_flags(target: DataFrame, source: DataFrame, keys: str | Sequence[str],
@@ -103,26 +108,21 @@ def audit_flags(target: DataFrame, source: DataFrame, keys: str | Sequence[str],
     _check_columns(tgt.select(*data_cols), source, keys)
     src = source.select(*[c for c in data_cols if c in source.columns])
     value_cols = [c for c in src.columns if c not in keys]
-    t = tgt.select(*keys, *[F.col(c).alias(f"t__{c}") for c in data_cols if c not in keys],
-                   F.col(transferred_col).alias("t__tr"),
-                   F.lit(True).alias("t__here"))
-    s = src.select(*keys, *[F.col(c).alias(f"s__{c}") for c in value_cols],
-                   F.lit(True).alias("s__here"))
-    j = t.join(s, on=keys, how="full_outer")
-    in_t = F.col("t__here").isNotNull()
-    in_s = F.col("s__here").isNotNull()
+    delivered = src.select(*keys)
+    kept = tgt.join(delivered, on=keys, how="left_anti").select(
+        *data_cols, F.lit(False).alias(insert_col),
+        F.coalesce(F.col(transferred_col), F.lit(False)).alias(transferred_col))
+    # The target's rows of delivered keys, next to the delivered values.
+    old = tgt.join(delivered, on=keys, how="left_semi").select(
+        *keys, *[F.col(c).alias(f"t__{c}") for c in data_cols if c not in keys],
+        F.col(transferred_col).alias("t__tr"), F.lit(True).alias("t__here"))
+    matched = F.col("t__here").isNotNull()
     changed = F.lit(False)
     for c in value_cols:
-        changed = changed | ~F.col(f"t__{c}").eqNullSafe(F.col(f"s__{c}"))
-    out = []
-    for c in data_cols:
-        if c in keys:
-            out.append(F.col(c))
-        elif c in value_cols:
-            out.append(F.when(in_s, F.col(f"s__{c}")).otherwise(F.col(f"t__{c}")).alias(c))
-        else:
-            out.append(F.col(f"t__{c}").alias(c))
-    out.append((in_s & ~in_t).alias(insert_col))
-    out.append(F.when(in_s & (~in_t | changed), F.lit(False))
-               .otherwise(F.coalesce(F.col("t__tr"), F.lit(False))).alias(transferred_col))
-    return j.select(*out)
+        changed = changed | ~F.col(f"t__{c}").eqNullSafe(F.col(c))
+    merged = src.join(old, on=keys, how="left").select(
+        *[F.col(c) if c in src.columns else F.col(f"t__{c}").alias(c) for c in data_cols],
+        (~matched).alias(insert_col),
+        F.when(~matched | changed, F.lit(False))
+        .otherwise(F.coalesce(F.col("t__tr"), F.lit(False))).alias(transferred_col))
+    return kept.unionByName(merged)

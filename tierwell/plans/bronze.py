@@ -63,20 +63,32 @@ def snapshot(raw: DataFrame, key: str | Sequence[str], version_col: str = VERSIO
     return latest_per_key(raw, key, version_col, ties="first", tiebreak=tiebreak)
 
 
+def staged(warehouse: Warehouse, delivery: DataFrame, table: str) -> DataFrame:
+    """Write a delivery once and read it back.
+
+    A merge reads its source several times. From files it isn't computed again,
+    and its known size lets Spark broadcast a small one."""
+    path = warehouse.write(delivery, "staging", f"{table}_delivery")
+    return warehouse.spark.read.schema(delivery.schema).parquet(path)
+
+
 def upsert_table(warehouse: Warehouse, layer: str, table: str, source: DataFrame,
                  keys: str | Sequence[str], newer_col: str | None = None,
                  tiebreak: Sequence[str] = TIEBREAK,
-                 observation: Observation | None = None) -> None:
-    """Merge ``source`` into ``layer.table`` (created empty with the source's
-    schema when absent) and commit the result as the table's next version."""
-    if warehouse.exists(layer, table):
-        target = warehouse.read(layer, table)
+                 observation: Observation | None = None) -> DataFrame:
+    """Merge ``source`` into ``layer.table`` (created from the source when absent)
+    and commit the result as the table's next version. Returns the stored source rows."""
+    created = not warehouse.exists(layer, table)
+    if created:
+        merged = source
     else:
-        target = empty_like(warehouse.spark, source.schema)
-    merged = merge_upsert(target, source, keys, newer_col=newer_col, tiebreak=tiebreak)
+        source = staged(warehouse, source, table)
+        merged = merge_upsert(warehouse.read(layer, table), source, keys, newer_col=newer_col,
+                              tiebreak=tiebreak)
     if observation is not None:
         merged = merged.observe(observation, F.count(F.lit(1)).alias("rows"))
     warehouse.write(merged, layer, table)
+    return warehouse.read(layer, table) if created else source
 
 
 @dataclass
@@ -84,11 +96,13 @@ class _Entry:
     table_name: str
     status: str
     raw_name: str | None
-    key: str | None
+    key: list[str]
 
 
 def _resolve_entries(control: DataFrame, raw_tables: Mapping[str, DataFrame]) -> list[_Entry]:
-    """Match control entries to raw tables and give each its status before loading."""
+    """Match control entries to raw tables and give each its status before loading.
+
+    A primary key of several columns lists them separated by commas."""
     raw_by_lower = {n.strip().lower(): n for n in raw_tables}
     entries = []
     seen = set()
@@ -105,15 +119,15 @@ def _resolve_entries(control: DataFrame, raw_tables: Mapping[str, DataFrame]) ->
             status = "missing"
         else:
             status = "pending"
-        key = None
+        key = []
         if status == "pending":
             cols = {c.lower(): c for c in raw_tables[raw_name].columns}
-            wanted = e["primary_key"].strip().lower()
-            key = cols.get(wanted, e["primary_key"].strip())
+            parts = [k.strip() for k in e["primary_key"].split(",") if k.strip()]
+            key = [cols.get(k.lower(), k) for k in parts]
         entries.append(_Entry(name, status, raw_name, key))
     for raw_name in raw_tables:
         if raw_name not in seen:
-            entries.append(_Entry(raw_name.strip().lower(), "unlisted", raw_name, None))
+            entries.append(_Entry(raw_name.strip().lower(), "unlisted", raw_name, []))
     return entries
 
 
@@ -172,7 +186,7 @@ def bronze_bootstrap(raw_tables: Mapping[str, DataFrame], control: DataFrame,
 
 def enabled_tables(raw_tables: Mapping[str, DataFrame], control: DataFrame) -> DataFrame:
     """Raw tables the control table enables, with the key column of each."""
-    rows = [(e.raw_name.lower(), e.key.strip().lower())
+    rows = [(e.raw_name.lower(), ",".join(e.key).lower())
             for e in _resolve_entries(control, raw_tables) if e.status == "pending"]
     spark = control.sparkSession
     return spark.createDataFrame(rows, "table_name string, key_column string")
@@ -189,12 +203,13 @@ def replay_deliveries(warehouse: Warehouse, raw: DataFrame, key: str, table: str
     previous committed version, so lineage stays one merge long and a rerun
     continues from the last committed table.
     """
-    staged = (latest_per_key(raw, [batch_col, key], version_col, ties="first",
-                             tiebreak=[c for c in tiebreak if c != batch_col])
-              .select(*raw.columns)
-              .withColumn("__delivery", F.col(batch_col)))
+    deliveries = (latest_per_key(raw, [batch_col, key], version_col, ties="first",
+                                 tiebreak=[c for c in tiebreak if c != batch_col])
+                  .select(*raw.columns)
+                  .withColumn("__delivery", F.col(batch_col))
+                  .hint("rebalance", "__delivery"))
     stage_table = f"{table}_deliveries"
-    stage_path = warehouse.write(staged, "staging", stage_table, partition_by=["__delivery"])
+    stage_path = warehouse.write(deliveries, "staging", stage_table, partition_by=["__delivery"])
     # Deliveries without a loadable row have no staged partition; merging them changes nothing.
     batches = [r[0] for r in warehouse.spark.read.parquet(stage_path).select("__delivery")
                .distinct().orderBy("__delivery").collect()]

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierwell.operators.checks import foreign_key_check, primary_key_check
-from tierwell.operators.joins import skew_safe_left_join
 from tierwell.operators.latest import as_list
+from tierwell.operators.relational import distinct_values
 from tierwell.plans.bronze import (
     RAW_KEYS,
     TIEBREAK,
@@ -187,7 +187,7 @@ def dimension_load(parent: Parent, spec: TargetSpec) -> tuple[DataFrame, list[st
     key_sources = sorted(a.lower() for _, a in key_specs)
     if key_sources == sorted(k.lower() for k in parent.keys):
         # Keyed like the parent, which is already unique on its key.
-        return df.select(*[column_transform(c, a) for c, a in present]), missing
+        return mapped_projection(df, spec)
     order = [parent.version_col, *parent.tiebreak, *parent.keys]
     packed = F.struct(*[F.col(o).alias(f"__o{i}") for i, o in enumerate(order)],
                       *[column_transform(c, a) for c, a in attrs])
@@ -213,19 +213,18 @@ def dimension_id(dim: TargetSpec, cols: Sequence[Column]) -> Column:
 
 
 def fact_load(parent: Parent, spec: TargetSpec,
-              dims: Mapping[str, tuple[TargetSpec, DataFrame]],
-              skew_guard: bool | None = None) -> tuple[DataFrame, list[str]]:
+              dims: Mapping[str, tuple[TargetSpec, DataFrame]]) -> tuple[DataFrame, list[str]]:
     """One row per parent row plus ``<dim>_id`` for every linked dimension.
 
     Each lookup is a left join against the dimension's distinct keys, so a fact
-    row is neither dropped nor repeated. AQE broadcasts a small dimension; a
-    key holding a large share of the facts (such as a walk-in customer) is
-    split off by :func:`skew_safe_left_join`.
+    row is neither dropped nor repeated. Adaptive execution broadcasts a small
+    dimension and splits a key that holds a large share of the facts (such as a
+    walk-in customer).
     """
     present, missing = _resolve(parent.df, spec)
     if len([c for c, _ in present if c.is_key]) != len(spec.keys):
         raise MissingKeyError(f"{spec.target}: key column missing from {parent.name}")
-    fact = parent.df.select(*[column_transform(c, a) for c, a in present])
+    fact, _ = mapped_projection(parent.df, spec)
     out_name = {c.column_name.lower(): c.output_name for c, _ in present}
     for name, (dspec, ddf) in dims.items():
         fact_cols = [out_name.get(k.column_name.lower()) for k in dspec.keys]
@@ -233,11 +232,11 @@ def fact_load(parent: Parent, spec: TargetSpec,
             fact = fact.withColumn(f"{name}_id", F.lit(None))
             continue
         dim_cols = [k.output_name for k in dspec.keys]
-        lookup = ddf.select(*[F.col(c).alias(f"__d{i}") for i, c in enumerate(dim_cols)]).distinct()
+        lookup = distinct_values(ddf, dim_cols).toDF(*[f"__d{i}" for i in range(len(dim_cols))])
         lookup = lookup.withColumn(f"{name}_id",
                                    dimension_id(dspec, [F.col(f"__d{i}") for i in range(len(dim_cols))]))
-        fact = skew_safe_left_join(fact, lookup, fact_cols, [f"__d{i}" for i in range(len(dim_cols))],
-                                   skew_guard).drop(*[f"__d{i}" for i in range(len(dim_cols))])
+        same = [F.col(c) == F.col(f"__d{i}") for i, c in enumerate(fact_cols)]
+        fact = fact.join(lookup, same, "left").drop(*[f"__d{i}" for i in range(len(dim_cols))])
     return fact, missing
 
 
@@ -358,14 +357,6 @@ def silver_frames(spark: SparkSession, folder: str,
     return frames
 
 
-def build_silver(spark: SparkSession, folder: str) -> Warehouse:
-    """Write bronze snapshots and the silver layer below a new run folder."""
-    wh = Warehouse(spark, run_folder(spark, "silver"))
-    parents = bronze_parents(spark, folder, wh)
-    bronze_to_silver(parents, read_table(spark, folder, "column_mapping"), wh)
-    return wh
-
-
 def bronze_to_silver_run(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, run_folder(spark, "bronze_to_silver"))
     parents = bronze_parents(spark, folder, wh)

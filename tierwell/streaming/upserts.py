@@ -61,8 +61,8 @@ def stream_to_bronze(spark: SparkSession, source: str, schema: T.StructType, key
     keys the micro-batch touched.
     """
     def handle(batch: DataFrame, epoch: int) -> None:
-        snap = snapshot(batch, key, version_col, tiebreak)
-        upsert_table(warehouse, "bronze", table, snap, key, newer_col=version_col, tiebreak=tiebreak)
+        snap = upsert_table(warehouse, "bronze", table, snapshot(batch, key, version_col, tiebreak), key,
+                            newer_col=version_col, tiebreak=tiebreak)
         if after_merge is not None:
             after_merge(snap.select(key), epoch)
 
