@@ -5,6 +5,9 @@ import numpy as np
 from tierwell.operators.checks import foreign_key_check, primary_key_check
 from tierwell.operators.profile import chart_profile, exact_quantiles
 from tierwell.operators.relational import control_filter, grouped_listagg, predicate_filter
+from tierwell.plans.quality import quality_summary
+from tierwell.plans.statements import result_profiles, statement_outcomes
+from tierwell.sources.tables import Warehouse
 
 
 def test_primary_key_check(spark):
@@ -45,3 +48,35 @@ def test_chart_profile_kinds(spark):
     assert prof["n"].kind == "numeric" and prof["n"].median == 2.0
     assert prof["s"].kind == "categorical" and prof["s"].nulls == 1 and prof["s"].distinct_count == 1
     assert prof["t"].kind == "temporal" and prof["t"].q1 is None
+    assert chart_profile(df.limit(0)).filter("non_null = 0 and distinct_count = 0 and median is null").count() == 3
+
+
+def test_quality_summary(spark):
+    df = spark.createDataFrame(
+        [(1, 1, "a"), (1, 1, "a"), (1, 2, "b"), (1, 2, "c"), (2, 1, "d"), (2, 1, "e"), (2, 3, "f"), (3, None, "g"),
+         (None, 1, "h"), (None, 1, "i")], "k int, version int, v string")
+    got = quality_summary(df, "t", "k", "version").first()
+    assert tuple(got) == ("t", 10, 9, 2, 1, 3, 1)
+    assert tuple(quality_summary(df.limit(0), "t", "k", "version").first()) == ("t", 0, 0, 0, 0, 0, 0)
+
+
+def test_every_statement_of_many_has_an_outcome(spark):
+    texts = [f"SELECT id, id % 2 AS odd FROM range({n})" for n in range(120)] + ["SELECT 1 / 0 AS x", "DROP TABLE t"]
+    outcomes, ok = statement_outcomes(spark, texts)
+    got = {r.statement: (r.outcome, r.row_count) for r in outcomes.collect()}
+    assert got == {t: ("ok" if n else "empty", n) for n, t in enumerate(texts[:120])} | {
+        texts[120]: ("error", None), texts[121]: ("refused", None)}
+    profiles = {(r.statement, r.column_name): r for r in result_profiles(ok).collect()}
+    assert len(profiles) == 2 * 119
+    last = profiles[texts[119], "id"]
+    assert (last.column_position, last.kind, last.distinct_count, last.median) == (1, "numeric", 119, 59.0)
+
+
+def test_old_versions_are_removed_but_not_those_of_others(spark, tmp_path):
+    first, later = Warehouse(spark, str(tmp_path)), Warehouse(spark, str(tmp_path))
+    first.write(spark.range(1), "bronze", "t")
+    for n in range(2, 6):
+        later.write(spark.range(n), "bronze", "t")
+        later.remove_old_versions("bronze", "t")
+    assert sorted(p.name for p in (tmp_path / "bronze" / "t").iterdir()) == ["v000001", "v000004", "v000005"]
+    assert later.read("bronze", "t").count() == 5

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwell.session import ship_code
+from tierwell.session import run_folder, ship_code
 
 # A token is a maximal run of Unicode letters and digits.
 TOKEN_PATTERN = r"[\p{L}\p{N}]+"
@@ -47,6 +47,13 @@ HITS_SCHEMA = T.StructType([
 
 
 RANKED_SCHEMA = "request_id bigint, rank int, chunk_id bigint, relative_path string, score double"
+RANKED_COLUMNS = ("request_id", "rank", "chunk_id", "relative_path", "score")
+
+# Clusters that an approximate search looks into for each request.
+PROBES = 8
+
+# Chunks that k-means is fitted on, at most (about); all chunks are then assigned.
+TRAINING_CHUNKS = 200_000
 
 
 def tokenize(text: Column) -> Column:
@@ -54,11 +61,10 @@ def tokenize(text: Column) -> Column:
 
 
 def rank_hits(hits: DataFrame, k: int, decimals: int) -> DataFrame:
-    """Rank 1..k per request: score (rounded to ``decimals``) descending, then
+    """Add ``rank`` 1..k per request: score (rounded to ``decimals``) descending, then
     chunk id. Spark applies the limit per partition before the shuffle."""
     w = Window.partitionBy("request_id").orderBy(F.round("score", decimals).desc(), F.col("chunk_id"))
-    return (hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-            .select("request_id", F.col("rank").cast("int"), "chunk_id", "relative_path", "score"))
+    return hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
 def bm25_search(chunks: DataFrame, requests: DataFrame, k: int = 3, k1: float = 1.2,
@@ -69,27 +75,32 @@ def bm25_search(chunks: DataFrame, requests: DataFrame, k: int = 3, k1: float =
     ``request_id, query_text, category`` (a NULL category searches all chunks).
     idf(t) = ln(1 + (N - n + 0.5)/(n + 0.5)) over all chunks; only scores > 0
     count.
+
+    Only postings of tokens that some request holds are kept. They carry what
+    the score and the category filter need, so the join gives scored rows of
+    fixed size, and paths are looked up for the winners alone.
     """
-    toks = chunks.select("chunk_id", "relative_path", "category", tokenize(F.col("chunk")).alias("__t"))
-    meta = toks.select("chunk_id", "relative_path", F.col("category").alias("__ccat"),
-                       F.size("__t").alias("__len"))
-    stats = meta.agg(F.count(F.lit(1)).alias("n"), F.avg("__len").alias("avg")).first()
+    toks = chunks.select("chunk_id", F.col("category").alias("__ccat"), tokenize(F.col("chunk")).alias("__t"))
+    stats = toks.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("__t")).alias("avg")).first()
     n_chunks, avglen = int(stats["n"]), float(stats["avg"] or 0.0)
     if n_chunks == 0:
         return requests.sparkSession.createDataFrame([], RANKED_SCHEMA)
-    postings = (toks.select("chunk_id", F.explode("__t").alias("token"))
-                .groupBy("chunk_id", "token").agg(F.count(F.lit(1)).alias("__f")))
-    doc_freq = postings.groupBy("token").agg(F.count(F.lit(1)).alias("__n"))
     q = (requests.select("request_id", F.col("category").alias("__qcat"),
                          F.explode(F.array_distinct(tokenize(F.col("query_text")))).alias("token")))
+    postings = (toks.select("chunk_id", "__ccat", F.size("__t").alias("__len"), F.explode("__t").alias("token"))
+                .join(q.select("token").distinct(), "token", "left_semi")
+                .groupBy("chunk_id", "__ccat", "__len", "token").agg(F.count(F.lit(1)).alias("__f")))
+    doc_freq = postings.groupBy("token").agg(F.count(F.lit(1)).alias("__n"))
     idf = F.log(F.lit(1.0) + (F.lit(float(n_chunks)) - F.col("__n") + 0.5) / (F.col("__n") + 0.5))
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("__len") / F.lit(avglen if avglen else 1.0))
-    term = idf * F.col("__f") * F.lit(k1 + 1.0) / (F.col("__f") + norm)
-    hits = (q.join(postings, "token").join(doc_freq, "token").join(meta, "chunk_id")
+    term = F.col("__idf") * F.col("__f") * F.lit(k1 + 1.0) / (F.col("__f") + norm)
+    wanted = q.join(doc_freq.select("token", idf.alias("__idf")), "token")
+    hits = (postings.join(wanted, "token")
             .filter(F.col("__qcat").isNull() | (F.col("__qcat") == F.col("__ccat")))
-            .groupBy("request_id", "chunk_id", "relative_path").agg(F.sum(term).alias("score"))
+            .groupBy("request_id", "chunk_id").agg(F.sum(term).alias("score"))
             .filter(F.col("score") > 0))
-    return rank_hits(hits, k, decimals)
+    return (rank_hits(hits, k, decimals).join(chunks.select("chunk_id", "relative_path"), "chunk_id")
+            .select(*RANKED_COLUMNS))
 
 
 def valid_embedding(col: Column) -> Column:
@@ -157,18 +168,25 @@ def cosine_search(chunks: DataFrame, requests: DataFrame, k: int = 3, decimals:
     dim = len(reqs.first()["embedding"])
     per_block = max(1, max_broadcast_bytes // (8 * max(dim, 1) + 64))
     blocks = math.ceil(n_req / per_block)
-    found = None
+    folder = run_folder(spark, "cosine_hits")
+    stored = []
     for blk in range(blocks):
         part = reqs if blocks == 1 else reqs.filter(
             F.pmod(F.xxhash64("request_id"), F.lit(blocks)) == blk)
         rows = part.collect()
+        if not rows:
+            continue
         q_ids = np.array([r["request_id"] for r in rows], dtype=np.int64)
         q_cats = [r["category"] for r in rows]
         q_mat = np.array([np.asarray(r["embedding"], dtype=np.float64) for r in rows])
         body = _top_k_per_request(q_ids, q_cats, q_mat, k, decimals)
-        hits = cands.mapInPandas(body, HITS_SCHEMA)
-        found = hits if found is None else found.unionByName(hits)
-    return rank_hits(found, k, decimals)
+        ranked = rank_hits(cands.mapInPandas(body, HITS_SCHEMA), k, decimals).select(*RANKED_COLUMNS)
+        if blocks == 1:
+            return ranked
+        # A block's hits are stored before the next one is read, so the driver holds one block.
+        stored.append(f"{folder}/block={blk}")
+        ranked.write.parquet(stored[-1])
+    return spark.read.schema(RANKED_SCHEMA).parquet(*stored)
 
 
 def cosine_expr(a: Column, b: Column) -> Column:
@@ -207,8 +225,8 @@ def approx_cosine_search(chunks: DataFrame, requests: DataFrame, k: int = 3,
     """Approximate top ``k`` per request by cosine similarity (inverted file).
 
     Chunk vectors are L2-normalised and clustered with k-means (``clusters``
-    defaults to about the square root of the chunk count); each request probes
-    its ``probes`` nearest centroids. Scores are exact cosines of the returned
+    defaults to about the square root of the chunk count), fitted on a sample of
+    about ``TRAINING_CHUNKS``; each request probes its ``probes`` nearest centroids. Scores are exact cosines of the returned
     chunks. Requests left with fewer than min(k, candidates) chunks are searched
     exactly.
     """
@@ -224,9 +242,9 @@ def approx_cosine_search(chunks: DataFrame, requests: DataFrame, k: int = 3,
     if n_chunks == 0:
         return spark.createDataFrame([], RANKED_SCHEMA)
     n_clusters = clusters or max(1, int(math.sqrt(n_chunks)))
-    n_probes = probes or max(1, math.ceil(n_clusters / 4))
+    n_probes = min(n_clusters, probes or PROBES)
     model = KMeans(k=n_clusters, seed=seed, featuresCol="features", predictionCol="cluster",
-                   maxIter=20).fit(cands)
+                   maxIter=5).fit(cands.sample(min(1.0, TRAINING_CHUNKS / n_chunks), seed))
     assigned = model.transform(cands).select("chunk_id", "relative_path", "category", "embedding",
                                              "cluster")
     centers = np.array(model.clusterCenters())
@@ -241,7 +259,7 @@ def approx_cosine_search(chunks: DataFrame, requests: DataFrame, k: int = 3,
              .filter(F.col("__qcat").isNull() | (F.col("__qcat") == F.col("category")))
              .select("request_id", "chunk_id", "relative_path",
                      cosine_expr(F.col("__qe"), F.col("embedding")).alias("score")))
-    ranked = rank_hits(pairs, k, decimals)
+    ranked = rank_hits(pairs, k, decimals).select(*RANKED_COLUMNS)
     # Requests short of min(k, candidates) fall back to the exact search.
     per_cat = assigned.groupBy("category").agg(F.count(F.lit(1)).alias("__n"))
     need = (reqs.select("request_id", "category")

@@ -23,6 +23,7 @@ from tierwell.functions.text import squeeze_ws
 from tierwell.operators.conversation import batch_complete, history_window, prompt_column
 from tierwell.plans.chat import HISTORY_TURNS, messages, rewrite_prompts, user_question
 from tierwell.plans.statements import result_profiles, silver_views, statement_outcomes
+from tierwell.session import checkpoint_root
 
 TextFn = Callable[[str | None, Mapping[str, Any]], str]
 
@@ -329,7 +330,8 @@ def _run_statements(spark: SparkSession, folder: str, stmts: DataFrame):
 def chart_advice_model(spark: SparkSession, folder: str) -> DataFrame:
     """Chart type, axes and insights for every result of the translated questions."""
     # Used twice (statement texts, then results), so the translation runs once.
-    stmts = sql_statements(messages(spark, folder)).persist()
+    checkpoint_root(spark)
+    stmts = sql_statements(messages(spark, folder)).checkpoint()
     _, ok = _run_statements(spark, folder, stmts)
     profiles = result_profiles(ok)
     if profiles is None:
@@ -360,14 +362,15 @@ def question_answer_batch(spark: SparkSession, folder: str) -> DataFrame:
     result size and chart advice."""
     msgs = messages(spark, folder)
     # Used twice (statement texts, then the answer rows), so the translation runs once.
-    stmts = sql_statements(msgs).persist()
+    checkpoint_root(spark)
+    stmts = sql_statements(msgs).checkpoint()
     outcomes, ok = _run_statements(spark, folder, stmts)
     profiles = result_profiles(ok)
     intents = question_intent_classify(spark, folder).select("conv_id", "turn", "intent")
     out = (stmts.select("conv_id", "turn", "question", "rewritten", "statement",
                         F.col("error").alias("sql_error"))
            .join(intents, ["conv_id", "turn"], "left")
-           .join(F.broadcast(outcomes), "statement", "left"))
+           .join(outcomes, "statement", "left"))
     if profiles is not None:
         out = out.join(chart_advice(profiles).select("statement", "chart_type", "advice"),
                        "statement", "left")

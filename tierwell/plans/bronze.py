@@ -201,7 +201,7 @@ def replay_deliveries(warehouse: Warehouse, raw: DataFrame, key: str, table: str
     The per-delivery snapshots are computed in one pass and staged partitioned
     by delivery, so each step reads only its own delivery. Every step reads the
     previous committed version, so lineage stays one merge long and a rerun
-    continues from the last committed table.
+    continues from the last committed table. Older versions are removed on the way.
     """
     deliveries = (latest_per_key(raw, [batch_col, key], version_col, ties="first",
                                  tiebreak=[c for c in tiebreak if c != batch_col])
@@ -222,6 +222,7 @@ def replay_deliveries(warehouse: Warehouse, raw: DataFrame, key: str, table: str
                   else empty_like(spark, schema))
         merged = merge_upsert(target, delivery, key, tiebreak=tiebreak)
         current = warehouse.write(merged, "bronze", table)
+        warehouse.remove_old_versions("bronze", table)
     return warehouse.read("bronze", table)
 
 

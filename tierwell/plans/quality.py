@@ -49,28 +49,26 @@ def quality_summary(df: DataFrame, table_name: str, key: str,
                     version_col: str = VERSION_COL) -> DataFrame:
     """One validation row for a raw table.
 
-    Built from one aggregation of the table to its distinct rows (with their
-    multiplicity), so each later count works on already-reduced data.
+    One chain of aggregations reads the table once and reduces it step by step:
+    to distinct rows, versions of a key, keys and the totals.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     k, v = F.col(key), F.col(version_col)
-    totals = per_row.agg(
-        F.lit(1).alias("__one"),
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    per_version = per_row.groupBy(key, version_col).agg(
+        F.sum("__n").alias("__n"), F.count(F.lit(1)).alias("__d"))
+    per_key = per_version.groupBy(key).agg(
+        F.sum("__n").alias("__n"), F.sum("__d").alias("__d"),
+        F.sum(F.when(v.isNull(), F.col("__n")).otherwise(0)).alias("__unversioned"),
+        F.max(F.when(v.isNotNull(), F.struct(v.alias("version"), F.col("__d").alias("rows")))).alias("__last"))
+    totals = per_key.agg(
         F.sum("__n").alias("row_count"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.sum(F.when(k.isNull(), F.col("__n")).otherwise(0)).alias("null_keys"),
-        F.sum(F.when(v.isNull(), F.col("__n")).otherwise(0)).alias("null_versions"),
-        F.count_distinct(k).alias("keys"),
-    )
-    at_version = (per_row.filter(k.isNotNull() & v.isNotNull())
-                  .groupBy(key, version_col).agg(F.count(F.lit(1)).alias("__d")))
-    tied = (at_version.groupBy(key).agg(F.max_by("__d", version_col).alias("__top"))
-            .agg(F.lit(1).alias("__one"),
-                 F.sum(F.when(F.col("__top") > 1, 1).otherwise(0)).alias("tied_keys")))
-    return totals.join(tied, "__one").select(
-        F.lit(table_name).alias("table_name"),
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("row_count", "distinct_rows", "null_keys", "null_versions", "keys", "tied_keys")])
+        F.sum("__d").alias("distinct_rows"),
+        F.sum(F.when(k.isNull(), F.col("__n"))).alias("null_keys"),
+        F.sum("__unversioned").alias("null_versions"),
+        F.count(k).alias("keys"),
+        F.sum(F.when(k.isNotNull() & (F.col("__last.rows") > 1), 1)).alias("tied_keys"))
+    return totals.select(F.lit(table_name).alias("table_name"),
+                         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in totals.columns])
 
 
 def raw_quality_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,6 +63,8 @@ class Warehouse:
         # Last version number this store wrote per table: the next write then
         # needs one existence check instead of a listing of all versions.
         self._last: dict[tuple[str, str], int] = {}
+        # Versions this store wrote and has not removed, oldest first.
+        self._written: dict[tuple[str, str], list[str]] = {}
 
     # -- paths -----------------------------------------------------------------
     def table_path(self, layer: str, table: str) -> str:
@@ -148,8 +150,18 @@ class Warehouse:
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(path)
+        if path != current:
+            self._written.setdefault((layer, table.lower()), []).append(path)
         return path
 
+    def remove_old_versions(self, layer: str, table: str, keep: int = 2) -> None:
+        """Remove the versions of ``layer.table`` that this store wrote itself, but
+        for the last ``keep``. Frames that still read an older one fail afterwards."""
+        written = self._written.get((layer, table.lower()), [])
+        while len(written) > max(1, keep):
+            path = written.pop(0)
+            self._fs(path).delete(self._Path(path), True)
+
     def _next_version_path(self, layer: str, table: str) -> str:
         """A version folder past every existing one, committed or left by a failed write."""
         key = (layer, table.lower())

@@ -65,6 +65,8 @@ def stream_to_bronze(spark: SparkSession, source: str, schema: T.StructType, key
                             newer_col=version_col, tiebreak=tiebreak)
         if after_merge is not None:
             after_merge(snap.select(key), epoch)
+        for layer, name in (("bronze", table), ("staging", f"{table}_delivery")):
+            warehouse.remove_old_versions(layer, name)
 
     return _run(file_stream(spark, source, schema), handle, checkpoint, None, wait)
 
@@ -80,6 +82,8 @@ def stream_to_silver(spark: SparkSession, source: str, schema: T.StructType, key
         changed = bronze.join(keys, key, "left_semi")
         parent = Parent(table, bronze, [key], version_col, tuple(tiebreak))
         refresh_silver(warehouse, parent, changed, specs)
+        for spec in specs:
+            warehouse.remove_old_versions("silver", spec.target)
 
     return stream_to_bronze(spark, source, schema, key, warehouse, table, checkpoint,
                             version_col, tiebreak, after_merge=after, wait=wait)
