@@ -231,9 +231,15 @@ def _add(a: float, b: float) -> float:
 
 
 def train(pages: DataFrame, page_id: str = "page_id", markup: str = "html", sample: int = SAMPLE) -> Model:
-    """Potentials from at most ``sample`` pages that name their main part, chosen by a hash of their ids."""
-    rows = (pages.where(F.lower(markup).rlike("<(article|main)[\\s>]"))
-            .orderBy(F.xxhash64(page_id, markup)).limit(sample).select(markup).collect())
+    """Potentials from at most ``sample`` different pages that name their main part.
+
+    Those with the smallest hashes are taken. The hashes are compared first, so only
+    the chosen pages reach the driver.
+    """
+    named = (pages.where(F.lower(markup).rlike("<(article|main)[\\s>]"))
+             .select(F.col(markup).alias("page"), F.xxhash64(page_id, markup).alias("hash")))
+    last = named.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    rows = named.where(F.col("hash") <= F.lit(last)).dropDuplicates(["hash"]).select("page").collect()
     parsed = [parse(row[0]) for row in rows]
     return Model.train((page, marks) for page in parsed if (marks := labels_of(page)))
 
