@@ -47,6 +47,16 @@ def test_cutoffs_need_enough_labels_in_their_stratum(spark):
         assert kept[name] == (bool(good) or lang == "few")
 
 
+def test_five_hundred_good_labels_make_a_rule(spark):
+    # Invented documents: bad ones have a symbol in every third word; the labels cover half of each kind.
+    rows = [(i, " ".join(f"w{i}x{k}" + "#" * (i % 10 == 0 and k % 3 == 0) for k in range(60)), lang)
+            for lang, ids in (("de", range(1112)), ("es", range(2000, 2600))) for i in ids]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 10 > 0)) for i, _, _ in rows if i // 10 % 2 == 0], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in q.judge(docs, labels).collect()}
+    assert kept == {i: i % 10 > 0 or lang == "es" for i, _, lang in rows}
+
+
 def test_empty_tables_and_no_labels(spark):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert q.judge(spark.createDataFrame([], "doc_id long, text string, lang string"), none).count() == 0

@@ -1,10 +1,12 @@
 """Quality rules whose cutoffs bound the share of good documents they reject.
 
-Every document gets a few measures. For each measure and stratum, labelled good
-documents show how many of them a cutoff would reject, and an exact binomial bound
-turns that count into the share it may reject of all good ones. Only cutoffs whose
-bound stays within the allowed risk are used. The risk is divided among the
-measures, and the error of the bounds among all tests that are made.
+Every document gets a few measures, which make up one score of doubt in each
+stratum: how much more often documents labelled bad reach such levels than others
+do. Labelled good documents that had no part in the score show how many of them a
+cutoff would reject, and an exact binomial bound turns that count into the share it
+may reject of all good ones. Cutoffs are tested from the strictest on, up to the first
+whose bound exceeds the allowed risk. In such a fixed order every test may use the
+whole error of its stratum.
 
 All work on rows is done by DataFrame expressions.
 """
@@ -27,7 +29,7 @@ ERROR = 0.05
 _BLANK = r"[\x20\x09-\x0D]+"
 _BLANKS = " \t\n\x0b\x0c\r"
 
-# Each measure grows with doubt. Cutoffs are tried on its grid: level k is reached from k / steps on.
+# Each measure grows with doubt. It counts by levels: level k is reached from k / steps on.
 MEASURES = {
     "symbols_per_word": ("n_symbols", "n_words", 20),
     "repeated_word_share": ("n_repeat_words", "n_words", 20),
@@ -35,6 +37,8 @@ MEASURES = {
     "chars_per_word": ("word_chars", "n_words", 2),
 }
 LEVELS = 60
+# One good label in so many is spared for the score, where too few documents have no label.
+SPARED = 10
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -93,36 +97,78 @@ def binomial_upper(failures: int, trials: int, error: float) -> float:
     return high
 
 
-def cutoffs(labelled: DataFrame, risk: float = RISK, error: float = ERROR) -> dict[str | None, list[int]]:
-    """For each stratum the level of every measure from which on documents are rejected.
+def _weights(bad: list[int], others: list[int], risk: float) -> list[int]:
+    """What each level of a measure says against a document, in tenths of a log ratio; it never falls.
 
-    ``labelled`` has ``stratum``, ``good`` and ``levels`` of held-out documents.
-    Among the cutoffs whose bound keeps to the risk, the one that rejects the most
-    bad documents for the good ones lost is taken, the loosest if several do. A
-    measure without such a cutoff, as in a stratum with few labels, rejects none.
-    Only counts by stratum, measure and level reach the driver.
+    The ratio is that of the shares of bad and of other documents that reach the
+    level. ``risk`` is added to both, so that single documents hardly count.
     """
-    counts = (labelled.select("stratum", "good", F.posexplode("levels").alias("measure", "level"))
-              .groupBy("stratum", "measure", "level")
-              .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).collect())
-    table: dict[str | None, list[list[tuple[int, int]]]] = defaultdict(
-        lambda: [[(0, 0)] * (LEVELS + 1) for _ in MEASURES])
-    for row in counts:
-        table[row.stratum][row.measure][row.level] = (row.good, row.bad)
-    tests = max(1, len(table)) * len(MEASURES) * LEVELS
+    weights = [0] * (LEVELS + 1)
+    for level in range(1, LEVELS + 1):
+        ratio = (sum(bad[level:]) / max(1, sum(bad)) + risk) / (sum(others[level:]) / max(1, sum(others)) + risk)
+        weights[level] = max(weights[level - 1], round(10 * math.log(ratio)))
+    return weights
+
+
+def _score(weights: dict[str | None, list[list[int]]], stratum: Column, levels: Column) -> Column:
+    """The largest weight that a document's levels have in its stratum; null in strata without weights.
+
+    A sum would count the same sign twice, as repeated lines also repeat their words.
+    """
+    score = F.lit(None).cast("int")
+    for name, measures in weights.items():
+        found = [F.get(F.lit(by_level), levels[measure]) for measure, by_level in enumerate(measures)]
+        score = F.when(stratum.eqNullSafe(F.lit(name)), F.greatest(*found)).otherwise(score)
+    return score
+
+
+def cutoffs(seen: DataFrame, risk: float = RISK, error: float = ERROR) -> dict[str | None, tuple[list[list[int]], int]]:
+    """For each stratum with a rule, the weights of all levels and the score from which on documents are rejected.
+
+    ``seen`` has ``stratum``, ``good`` (null without a label), ``spared``, ``levels``
+    and the number ``n`` of such documents. Bad ones are compared with those without
+    a label or, if these are fewer than the spared good ones, with the spared. Among
+    the cutoffs whose bound keeps to the risk, the one that rejects the most bad
+    documents for the good ones lost is taken. A stratum with too few good labels
+    has no rule, nor a part in the error. Only counts by level or score reach the driver.
+    """
+    table: dict[str | None, dict[str, list[list[int]]]] = defaultdict(
+        lambda: {kind: [[0] * (LEVELS + 1) for _ in MEASURES] for kind in ("bad", "good", "spared", "unlabelled")})
+    kind = (F.when(F.col("good").isNull(), "unlabelled").when(~F.col("good"), "bad")
+            .when(F.col("spared"), "spared").otherwise("good").alias("kind"))
+    for row in (seen.select("stratum", kind, "n", F.posexplode("levels").alias("measure", "level"))
+                .groupBy("stratum", "kind", "measure", "level").agg(F.sum("n").alias("n")).collect()):
+        table[row.stratum][row.kind][row.measure][row.level] = row.n
+
+    weights, spares, totals = {}, {}, {}
+    for stratum, kinds in table.items():
+        count = {name: sum(measures[0]) for name, measures in kinds.items()}
+        spare = count["unlabelled"] < count["spared"]
+        totals[stratum] = count["good"] + (0 if spare else count["spared"])
+        if count["bad"] and binomial_upper(0, totals[stratum], error) <= risk:
+            others = kinds["spared" if spare else "unlabelled"]
+            weights[stratum] = [_weights(b, o, risk) for b, o in zip(kinds["bad"], others)]
+            spares[stratum] = spare
+    if not weights:
+        return {}
+
+    scores: dict[str | None, list[tuple[int, int, int, int]]] = defaultdict(list)
+    for row in (seen.where("good IS NOT NULL")
+                .select("stratum", "good", "spared", "n", _score(weights, F.col("stratum"), F.col("levels")).alias("score"))
+                .where("score IS NOT NULL").groupBy("stratum", "score")
+                .agg(*(F.sum(F.when(which, F.col("n")).otherwise(0)).alias(name) for name, which in (
+                    ("good", F.col("good") & ~F.col("spared")), ("spared", F.col("good") & F.col("spared")),
+                    ("bad", ~F.col("good"))))).collect()):
+        scores[row.stratum].append((row.score, row.good, row.spared, row.bad))
     chosen = {}
-    for stratum, measures in table.items():
-        chosen[stratum] = []
-        for by_level in measures:
-            total, good, bad, best, cutoff = sum(g for g, _ in by_level), 0, 0, 0, LEVELS + 1
-            for level in range(LEVELS, 0, -1):
-                good, bad = good + by_level[level][0], bad + by_level[level][1]
-                allowed = risk / len(MEASURES)
-                if good > allowed * total or binomial_upper(good, total, error / tests) > allowed:
-                    break
-                if bad - good > best:
-                    best, cutoff = bad - good, level
-            chosen[stratum].append(cutoff)
+    for stratum, found in scores.items():
+        good = bad = best = 0
+        for score, more_good, spared, more_bad in sorted(found, reverse=True):
+            good, bad = good + more_good + (0 if spares[stratum] else spared), bad + more_bad
+            if score <= 0 or binomial_upper(good, totals[stratum], error / len(weights)) > risk:
+                break
+            if bad - good > best:
+                best, chosen[stratum] = bad - good, (weights[stratum], score)
     return chosen
 
 
@@ -131,7 +177,7 @@ def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     """Add the counts, ``base_failed`` and ``kept`` to every document.
 
     ``kept`` is false for documents that fail the fixed limits and for those that
-    reach a cutoff learnt from ``labels`` (``doc_id``, ``quality`` 1 or 0) in their
+    reach the cutoff learnt from ``labels`` (``doc_id``, ``quality`` 1 or 0) in their
     stratum. A null stratum is one of its own; labels that are null, contradict each
     other or name no document are not used, repeated ones count once. Without
     labels only the fixed limits hold. The measured documents are written once to
@@ -143,15 +189,15 @@ def judge(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str
     agreed = (labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id")
               .agg(F.min("quality").alias("__low"), F.max("quality").alias("__high")).where("__low = __high")
               .select(F.col("doc_id").alias("__id"), (F.col("__low") > 0).alias("good")))
-    held_out = (measured.where(~F.col("base_failed"))
-                .select(F.col(doc_id).alias("__id"), F.col(stratum).alias("stratum"), F.col("__levels").alias("levels"))
-                .join(agreed, "__id"))
+    seen = (measured.where(~F.col("base_failed"))
+            .select(F.col(doc_id).alias("__id"), F.col(stratum).alias("stratum"), F.col("__levels").alias("levels"))
+            .join(agreed, "__id", "left")
+            .groupBy("stratum", "good", (F.pmod(F.xxhash64("__id"), F.lit(SPARED)) == 0).alias("spared"), "levels")
+            .agg(F.count("*").alias("n")))
+    rules = cutoffs(stored(spark, seen, "levels"))
     rejected = F.lit(False)
-    for name, cuts in cutoffs(held_out).items():
-        reached = F.lit(False)
-        for measure, cut in enumerate(cuts):
-            if cut <= LEVELS:
-                reached = reached | (F.col("__levels")[measure] >= cut)
+    for name, (weights, cutoff) in rules.items():
+        reached = _score({name: weights}, F.col(stratum), F.col("__levels")) >= cutoff
         rejected = F.when(F.col(stratum).eqNullSafe(F.lit(name)), reached).otherwise(rejected)
     return measured.withColumn("kept", ~F.col("base_failed") & ~rejected).drop("__levels", "__lines")
 
