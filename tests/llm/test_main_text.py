@@ -43,6 +43,17 @@ def test_boilerplate_goes(model, tag):
     assert model.extract(PAGE % (tag, tag.split()[0])) == MAIN
 
 
+@pytest.mark.parametrize("gone", ["</head>", "</head><body>"])
+def test_head_without_end_tag(model, gone):
+    page = PAGE % ("article", "article")
+    assert gone in page and model.extract(page.replace(gone, "")) == MAIN
+
+
+def test_text_ends_an_open_head():
+    page = m.parse("<head><title>T</title><template><p>no</p></template>Words <b>without</b> a body")
+    assert "".join(words for block in page.blocks for _, words in block) == "Words without a body"
+
+
 def test_stored_articles(spark, sf001):
     """The stored pages keep their main text in one article element of plain blocks."""
     pages = {r.page_id: r.html for r in spark.read.parquet(os.path.join(sf001, "pages.parquet")).collect()}

@@ -39,6 +39,8 @@ SILENT = {"button", "canvas", "datalist", "head", "iframe", "math", "noscript",
           "style", "svg", "template", "textarea", "title"}
 # Of these, what looks like markup inside is plain text up to the end tag.
 RAW = {"iframe", "noscript", "script", "style", "textarea", "title"}
+# Whatever else starts in an open head, text too, ends it: its end tag may be left out.
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 # An element that starts while one of these is open ends it.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -84,6 +86,8 @@ def parse(text: str) -> Page:
     while True:
         tag = _TAG.search(text, at)
         words = text[at:tag.start() if tag else len(text)]
+        if open_tags[-1][0] == "head" and words and not words.isspace():
+            open_tags.pop()
         if words:
             node = open_tags[-1][1]
             if node >= 0:
@@ -97,6 +101,8 @@ def parse(text: str) -> Page:
         if not tag[2]:
             continue
         name = tag[2].lower()
+        if open_tags[-1][0] == "head" and not tag[1] and name not in IN_HEAD:
+            open_tags.pop()
         if name == "br":
             page.blocks[-1].append((open_tags[-1][1], " "))
             continue
