@@ -12,7 +12,8 @@ restrict each request to chunks of its own category.
   own top k per request in NumPy. The per-partition winners are then ranked.
 * **Approximate cosine** is an inverted-file search: chunks are clustered with
   k-means, each request probes its nearest clusters, and only chunks of those
-  clusters are scored, through an equi-join on the cluster id. Requests that
+  clusters are scored, through an equi-join on the cluster id. How many clusters
+  that takes is measured on some requests that are searched exactly. Requests that
   end up with fewer than min(k, candidates) chunks fall back to the exact path.
 """
 
@@ -49,8 +50,9 @@ HITS_SCHEMA = T.StructType([
 RANKED_SCHEMA = "request_id bigint, rank int, chunk_id bigint, relative_path string, score double"
 RANKED_COLUMNS = ("request_id", "rank", "chunk_id", "relative_path", "score")
 
-# Clusters that an approximate search looks into for each request.
-PROBES = 8
+# An approximate search looks into as many clusters as hold this share of the exact hits of some requests.
+RECALL = 0.95
+MEASURED_REQUESTS = 500
 
 # Chunks that k-means is fitted on, at most (about); all chunks are then assigned.
 TRAINING_CHUNKS = 200_000
@@ -203,22 +205,43 @@ def unit_vector(c: Column) -> Column:
     return F.transform(c, lambda x: x.cast("double") / norm)
 
 
+def _by_similarity(centers: np.ndarray, embeddings: np.ndarray) -> np.ndarray:
+    """For each embedding the indexes of all centroids, the most similar first."""
+    c_norm = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
+    sims = (embeddings / np.linalg.norm(embeddings, axis=1, keepdims=True)) @ c_norm.T
+    return np.argsort(-sims, axis=1, kind="stable")
+
+
 def _nearest_clusters(centers: np.ndarray, probes: int):
     """A mapInPandas body: each request's ``probes`` most similar centroids."""
-    c_norm = centers / np.maximum(np.linalg.norm(centers, axis=1, keepdims=True), 1e-300)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if pdf.empty:
                 continue
             q = np.stack([np.asarray(e, dtype=np.float64) for e in pdf["embedding"]])
-            sims = (q / np.linalg.norm(q, axis=1, keepdims=True)) @ c_norm.T
-            top = np.argsort(-sims, axis=1, kind="stable")[:, :probes]
+            top = _by_similarity(centers, q)[:, :probes]
             yield pd.DataFrame({"request_id": np.repeat(pdf["request_id"].to_numpy(), top.shape[1]),
                                 "cluster": top.reshape(-1).astype(np.int32)})
     return run
 
 
+def _needed_probes(chunks: DataFrame, requests: DataFrame, model, k: int, decimals: int) -> int:
+    """How many clusters hold :data:`RECALL` of the exact hits of :data:`MEASURED_REQUESTS` requests.
+
+    ``chunks`` have the ``features`` that the k-means ``model`` reads.
+    """
+    some = requests.orderBy(F.xxhash64("request_id"), "request_id").limit(MEASURED_REQUESTS).collect()
+    if not some:
+        return 1
+    hits = cosine_search(chunks, requests.sparkSession.createDataFrame(some, requests.schema), k, decimals)
+    found = model.transform(chunks.join(F.broadcast(hits.select("request_id", "chunk_id")), "chunk_id"))
+    order = _by_similarity(np.array(model.clusterCenters()), np.array([r["embedding"] for r in some], dtype=np.float64))
+    place = dict(zip((r["request_id"] for r in some), np.argsort(order, axis=1)))
+    places = sorted(int(place[r["request_id"]][r["cluster"]]) for r in found.select("request_id", "cluster").collect())
+    return places[math.ceil(RECALL * len(places)) - 1] + 1 if places else 1
+
+
 def approx_cosine_search(chunks: DataFrame, requests: DataFrame, k: int = 3,
                          clusters: int | None = None, probes: int | None = None,
                          seed: int = 7, decimals: int = 6) -> DataFrame:
@@ -226,8 +249,9 @@ def approx_cosine_search(chunks: DataFrame, requests: DataFrame, k: int = 3,
 
     Chunk vectors are L2-normalised and clustered with k-means (``clusters``
     defaults to about the square root of the chunk count), fitted on a sample of
-    about ``TRAINING_CHUNKS``; each request probes its ``probes`` nearest centroids. Scores are exact cosines of the returned
-    chunks. Requests left with fewer than min(k, candidates) chunks are searched
+    about ``TRAINING_CHUNKS``; each request probes its ``probes`` nearest centroids,
+    by default as many as the exact hits of some requests need. Scores are exact
+    cosines of the returned chunks. Requests left with fewer than min(k, candidates) chunks are searched
     exactly.
     """
     from pyspark.ml.clustering import KMeans
@@ -242,7 +266,6 @@ def approx_cosine_search(chunks: DataFrame, requests: DataFrame, k: int = 3,
     if n_chunks == 0:
         return spark.createDataFrame([], RANKED_SCHEMA)
     n_clusters = clusters or max(1, int(math.sqrt(n_chunks)))
-    n_probes = min(n_clusters, probes or PROBES)
     model = KMeans(k=n_clusters, seed=seed, featuresCol="features", predictionCol="cluster",
                    maxIter=5).fit(cands.sample(min(1.0, TRAINING_CHUNKS / n_chunks), seed))
     assigned = model.transform(cands).select("chunk_id", "relative_path", "category", "embedding",
@@ -250,6 +273,7 @@ def approx_cosine_search(chunks: DataFrame, requests: DataFrame, k: int = 3,
     centers = np.array(model.clusterCenters())
     reqs = requests.filter(valid_embedding(F.col("embedding"))).select("request_id", "category",
                                                                       "embedding")
+    n_probes = probes or _needed_probes(cands, reqs, model, k, decimals)
     # The centroids (about sqrt of the chunk count) travel with the probe function.
     probed = reqs.select("request_id", "embedding").mapInPandas(
         _nearest_clusters(centers, n_probes), "request_id bigint, cluster int")
