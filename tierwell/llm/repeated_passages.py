@@ -167,8 +167,8 @@ def repeated_starts(text: np.ndarray, left: np.ndarray, length: int = LENGTH) ->
     """Where strings of ``length`` bytes start that the text has elsewhere too.
 
     ``left`` is how many bytes follow each position before its part of the text
-    ends. The common prefix with the suffix in front is kept by position and only as
-    far as ``length``.
+    ends. A suffix is only compared with the one in front for ``length`` equal bytes:
+    how much longer their common prefix is doesn't change what repeats.
     """
     order = suffix_array(text)
     order = order[left[order] >= length]
