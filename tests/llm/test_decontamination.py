@@ -63,6 +63,14 @@ def test_random_texts_match_a_scan_in_one_and_many_blocks(spark):
     check(spark, docs, items, block_bytes=60)
 
 
+def test_each_block_is_searched_before_the_next_is_read(spark, monkeypatch):
+    steps, blocks, search = [], d._blocks, d._search
+    monkeypatch.setattr(d, "_blocks", lambda *a: (steps.append("read") or block for block in blocks(*a)))
+    monkeypatch.setattr(d, "_search", lambda *a: steps.append("search") or search(*a))
+    check(spark, [(1, "one two three four", None)], [("a", "one two"), ("b", "five"), ("c", "four")], block_bytes=1)
+    assert steps == ["read", "search"] * 3
+
+
 def test_spans_cut_out_the_passage(spark):
     passage = "Zwölf Boxkämpfer jagen Viktor quer über den großen Sylter Deich am frühen Morgen danach"
     row, = check(spark, [(1, f"Vorher, {passage}; nachher", None)], [("i", passage)])

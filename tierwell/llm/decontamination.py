@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierwell.llm.batches import append, extended, slices, without
+from tierwell.session import run_folder
 from tierwell.sources.tables import read_table
 
 WINDOW = 13
@@ -143,17 +144,16 @@ class Phrases:
                 yield at[index.locate(np.arange(low[i], high[i]))], size, items[i]
 
 
-def _blocks(benchmark: DataFrame, window: int, max_bytes: int) -> Iterator[Phrases]:
-    """The benchmark in blocks of bounded size, read from Spark row by row."""
+def _blocks(benchmark: DataFrame, window: int, max_bytes: int) -> Iterator[tuple[Phrases, bool]]:
+    """The benchmark in blocks of bounded size, read from Spark row by row, and whether each is the last."""
     block, size = [], 0
     for name, text in benchmark.toLocalIterator():
-        block.append((name, words_of(text)))
-        size += len(text or "")
         if size >= max_bytes:
-            yield Phrases(block, window)
+            yield Phrases(block, window), False
             block, size = [], 0
-    if block:
-        yield Phrases(block, window)
+        block.append((name, words_of(text)))
+        size += len(text or "")
+    yield Phrases(block, window), True
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
@@ -168,15 +168,28 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     those named like a result are replaced.
 
     Each block of at most about ``block_bytes`` of benchmark text is sent to the
-    tasks and searched in a pass of its own, which adds to the spans before it.
+    tasks and searched in a pass of its own, which adds to the spans before it. The
+    result of a pass is written before the next block is read, so that the driver
+    holds one block, and removed once the pass after it is written too.
     """
     found = without(docs, ["n_words", "spans", "items"]).withColumns({
         "n_words": F.lit(0).cast("long"), "spans": F.array().cast(SPANS),
         "items": F.array().cast("array<string>")})
     spark = docs.sparkSession
     benchmark = benchmark.select(F.col(item).cast("string"), F.col(item_text))
-    for phrases in [*_blocks(benchmark, window, block_bytes)] or [Phrases([], window)]:
-        found = _search(found, spark.sparkContext.broadcast(phrases), text)
+    earlier = None
+    for phrases, last in _blocks(benchmark, window, block_bytes):
+        shared = spark.sparkContext.broadcast(phrases)
+        del phrases
+        found = _search(found, shared, text)
+        if not last:
+            folder = run_folder(spark, "passages")
+            found.write.parquet(folder)
+            found = spark.read.schema(found.schema).parquet(folder)
+            shared.destroy()
+            if earlier:
+                earlier.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(earlier, True)
+            earlier = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return found
 
 
