@@ -166,8 +166,11 @@ def fit(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str =
               .select(F.col("doc_id").alias("id"), (F.col("label") > 0).alias("label")))
     known = docs.select(F.col(doc_id).alias("id")).distinct().join(agreed, "id").select("id", "label")
     count = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    # The hash alone leaves about twice the sample, however many labels there are; so few rows are then ranked.
+    part = F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / (1 << 40)
+    enough = F.when(F.col("label"), 2 * sample / max(1, count.get(True, 0))).otherwise(2 * sample / max(1, count.get(False, 0)))
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    chosen = known.withColumn("place", place).where(F.col("place") <= sample).select("id", "label")
+    chosen = known.where(part <= enough).withColumn("place", place).where(F.col("place") <= sample).select("id", "label")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
