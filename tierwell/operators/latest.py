@@ -64,16 +64,16 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str], version_col: str,
 
     Rows with a NULL key part or a NULL version are dropped first. ``ties='all'``
     keeps every row at the greatest version, repeats included (a max-per-key
-    aggregate joined back, which AQE can split when one key is skewed);
+    aggregate joined back on key and version, so that the rows of a large key are
+    spread by version and AQE can split what is left of it);
     ``ties='first'`` keeps one row per key, the greatest by version, then
     ``tiebreak``, then the remaining columns in table order.
     """
     keys = as_list(keys)
     live = keyed_rows(df, keys, version_col)
     if ties == "all":
-        best = live.groupBy(*keys).agg(F.max(version_col).alias(_MAXV))
-        joined = live.join(best, on=keys, how="inner").filter(F.col(version_col) == F.col(_MAXV))
-        return joined.select(*df.columns)
+        best = live.groupBy(*keys).agg(F.max(version_col).alias(_MAXV)).withColumnRenamed(_MAXV, version_col)
+        return live.join(best, on=[*keys, version_col], how="left_semi").select(*df.columns)
     if ties != "first":
         raise ValueError("ties must be 'first' or 'all'")
     order = order_columns(df, keys, version_col, tiebreak)

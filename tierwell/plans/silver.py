@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 
 from tierwell.operators.checks import foreign_key_check, primary_key_check
 from tierwell.operators.latest import as_list
-from tierwell.operators.relational import distinct_values
 from tierwell.plans.bronze import (
     RAW_KEYS,
     TIEBREAK,
@@ -216,10 +215,10 @@ def fact_load(parent: Parent, spec: TargetSpec,
               dims: Mapping[str, tuple[TargetSpec, DataFrame]]) -> tuple[DataFrame, list[str]]:
     """One row per parent row plus ``<dim>_id`` for every linked dimension.
 
-    Each lookup is a left join against the dimension's distinct keys, so a fact
-    row is neither dropped nor repeated. Adaptive execution broadcasts a small
+    Each lookup is a left join against the dimension, which holds each key once, so a
+    fact row is neither dropped nor repeated. Adaptive execution broadcasts a small
     dimension and splits a key that holds a large share of the facts (such as a
-    walk-in customer).
+    walk-in customer); an aggregate below the join would keep it from doing so.
     """
     present, missing = _resolve(parent.df, spec)
     if len([c for c, _ in present if c.is_key]) != len(spec.keys):
@@ -232,7 +231,7 @@ def fact_load(parent: Parent, spec: TargetSpec,
             fact = fact.withColumn(f"{name}_id", F.lit(None))
             continue
         dim_cols = [k.output_name for k in dspec.keys]
-        lookup = distinct_values(ddf, dim_cols).toDF(*[f"__d{i}" for i in range(len(dim_cols))])
+        lookup = ddf.select(*dim_cols).toDF(*[f"__d{i}" for i in range(len(dim_cols))])
         lookup = lookup.withColumn(f"{name}_id",
                                    dimension_id(dspec, [F.col(f"__d{i}") for i in range(len(dim_cols))]))
         same = [F.col(c) == F.col(f"__d{i}") for i, c in enumerate(fact_cols)]
