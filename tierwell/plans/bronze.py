@@ -8,14 +8,14 @@ which raw tables to load and which column is each one's key.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierwell.operators.latest import latest_per_key
+from tierwell.operators.latest import keyed_rows, latest_per_key
 from tierwell.operators.merge import merge_upsert
 from tierwell.operators.relational import control_entries
 from tierwell.session import run_folder
@@ -133,10 +133,11 @@ def _resolve_entries(control: DataFrame, raw_tables: Mapping[str, DataFrame]) ->
 
 def raw_to_bronze(raw_tables: Mapping[str, DataFrame], control: DataFrame,
                   warehouse: Warehouse, version_col: str = VERSION_COL,
-                  tiebreak: Sequence[str] = TIEBREAK) -> DataFrame:
+                  tiebreak: Sequence[str] = TIEBREAK, rename: Callable[[str], str] = str) -> DataFrame:
     """Load every enabled raw table into its bronze table and report each entry.
 
-    Each table is merged and written on its own; a failure is recorded as
+    The bronze table keeps the raw name unless ``rename`` derives another one from
+    it. Each table is merged and written on its own; a failure is recorded as
     ``failed`` and the other tables go on. Reruns are safe: merging the same
     snapshot again gives the same bronze table.
     """
@@ -148,7 +149,7 @@ def raw_to_bronze(raw_tables: Mapping[str, DataFrame], control: DataFrame,
         read_obs, write_obs = Observation(), Observation()
         try:
             raw = raw_tables[e.raw_name].observe(read_obs, F.count(F.lit(1)).alias("rows"))
-            upsert_table(warehouse, "bronze", e.raw_name, snapshot(raw, e.key, version_col, tiebreak),
+            upsert_table(warehouse, "bronze", rename(e.raw_name), snapshot(raw, e.key, version_col, tiebreak),
                          e.key, tiebreak=tiebreak, observation=write_obs)
             rows.append((e.table_name, "merged", int(read_obs.get["rows"]),
                          int(write_obs.get["rows"])))
@@ -159,27 +160,28 @@ def raw_to_bronze(raw_tables: Mapping[str, DataFrame], control: DataFrame,
 
 def bronze_bootstrap(raw_tables: Mapping[str, DataFrame], control: DataFrame,
                      warehouse: Warehouse, version_col: str = VERSION_COL,
-                     tiebreak: Sequence[str] = TIEBREAK) -> DataFrame:
+                     tiebreak: Sequence[str] = TIEBREAK, rename: Callable[[str], str] = str) -> DataFrame:
     """Create each enabled bronze table that does not exist yet, with the raw
     table's columns, types and order, filled with its first snapshot. Existing
-    tables are left untouched, so a second run reports ``exists`` throughout."""
+    tables are left untouched, so a second run reports ``exists`` throughout.
+    ``rename`` gives the bronze names, as in :func:`raw_to_bronze`."""
     rows = []
     for e in _resolve_entries(control, raw_tables):
         if e.status != "pending":
             rows.append((e.table_name, e.status, None, None))
             continue
-        if warehouse.exists("bronze", e.raw_name):
+        name = rename(e.raw_name)
+        if warehouse.exists("bronze", name):
             status = "exists"
         else:
             raw = raw_tables[e.raw_name]
             try:
-                warehouse.write(snapshot(raw, e.key, version_col, tiebreak), "bronze", e.raw_name,
-                                mode="ignore")
+                warehouse.write(snapshot(raw, e.key, version_col, tiebreak), "bronze", name, mode="ignore")
                 status = "created"
             except Exception:  # reported per table
                 rows.append((e.table_name, "failed", None, None))
                 continue
-        table = warehouse.read("bronze", e.raw_name)
+        table = warehouse.read("bronze", name)
         rows.append((e.table_name, status, len(table.columns), table.count()))
     return warehouse.spark.createDataFrame(rows, BOOTSTRAP_REPORT_SCHEMA)
 
@@ -194,20 +196,24 @@ def enabled_tables(raw_tables: Mapping[str, DataFrame], control: DataFrame) -> D
 
 def replay_deliveries(warehouse: Warehouse, raw: DataFrame, key: str, table: str,
                       batch_col: str = BATCH_COL, version_col: str = VERSION_COL,
-                      tiebreak: Sequence[str] = TIEBREAK) -> DataFrame:
+                      tiebreak: Sequence[str] = TIEBREAK, per_merge: int = 1) -> DataFrame:
     """Merge each delivery's snapshot into ``bronze.table`` in delivery order,
     with the default rules, writing bronze after every merge.
 
-    The per-delivery snapshots are computed in one pass and staged partitioned
-    by delivery, so each step reads only its own delivery. Every step reads the
+    With ``per_merge`` above 1 that many consecutive delivery numbers are merged
+    together. A key then takes its row from the last of these deliveries that has
+    it, even if an earlier one held a newer version, so the result doesn't depend on
+    the grouping; work grows with the merges times the size of the table.
+
+    The snapshots are computed in one pass and staged partitioned
+    by merge, so each step reads only its own deliveries. Every step reads the
     previous committed version, so lineage stays one merge long and a rerun
     continues from the last committed table. Older versions are removed on the way.
     """
-    deliveries = (latest_per_key(raw, [batch_col, key], version_col, ties="first",
-                                 tiebreak=[c for c in tiebreak if c != batch_col])
-                  .select(*raw.columns)
-                  .withColumn("__delivery", F.col(batch_col))
-                  .hint("rebalance", "__delivery"))
+    grouped = keyed_rows(raw, [key], version_col).withColumn("__delivery", F.floor(F.col(batch_col) / per_merge))
+    order = [version_col, *(c for c in tiebreak if c != batch_col)]
+    deliveries = (latest_per_key(grouped, ["__delivery", key], batch_col, ties="first", tiebreak=order)
+                  .select(*raw.columns, "__delivery").hint("rebalance", "__delivery"))
     stage_table = f"{table}_deliveries"
     stage_path = warehouse.write(deliveries, "staging", stage_table, partition_by=["__delivery"])
     # Deliveries without a loadable row have no staged partition; merging them changes nothing.
@@ -292,6 +298,17 @@ def bronze_daily_replay(spark: SparkSession, folder: str) -> DataFrame:
     return replay_deliveries(wh, raw, RAW_KEYS["raw_sales"], "raw_sales")
 
 
+# Delivery numbers merged together when a long backlog is replayed: about three months of daily ones.
+BACKLOG_PER_MERGE = 90
+
+
+def bronze_daily_replay_at_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze sales rebuilt from the whole backlog of deliveries in a few merges."""
+    wh = Warehouse(spark, run_folder(spark, "sales_backlog"))
+    raw = read_table(spark, folder, "raw_sales")
+    return replay_deliveries(wh, raw, RAW_KEYS["raw_sales"], "raw_sales", per_merge=BACKLOG_PER_MERGE)
+
+
 def latest_per_key_all_ties(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw sales row at its key's greatest insert time, ties and repeats kept."""
     raw = read_table(spark, folder, "raw_sales")
@@ -345,6 +362,9 @@ SELECT * EXCLUDE (rn) FROM (
 WHERE rn = 1
 """
 
+# What deliveries merged in order leave: the last delivery of a key wins, not its newest version.
+SALES_REPLAY_SQL = SALES_SNAPSHOT_SQL.replace("date_inserted DESC, batch_no DESC", "batch_no DESC, date_inserted DESC")
+
 WEATHER_SNAPSHOT_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
