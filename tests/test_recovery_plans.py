@@ -15,8 +15,8 @@ def test_transfer_rerun_after_failure_gives_same_tables(spark, sf001):
     real_write = Warehouse.write
 
     def failing_write(self, df, layer, table, *args, **kwargs):
-        if layer == "bronze":
-            raise RuntimeError("simulated loss before the flags are stored")
+        if layer == incremental.SOURCES:
+            raise RuntimeError("simulated loss before the rows count as transferred")
         return real_write(self, df, layer, table, *args, **kwargs)
 
     Warehouse.write = failing_write
@@ -25,10 +25,11 @@ def test_transfer_rerun_after_failure_gives_same_tables(spark, sf001):
             incremental.transfer(wh, "raw_sales", "transaction_id", specs)
     finally:
         Warehouse.write = real_write
-    assert wh.read("bronze", "raw_sales").filter("not is_data_transferred").count() > 0
+    assert incremental.with_flags(wh, "raw_sales").filter("not is_data_transferred").count() > 0
     passed = incremental.transfer(wh, "raw_sales", "transaction_id", specs)
     assert passed.count() > 0
     assert incremental.transfer(wh, "raw_sales", "transaction_id", specs).count() == 0
+    assert incremental.with_flags(wh, "raw_sales").filter("not is_data_transferred").count() == 0
     merged = bronze.two_delivery_merge(spark, sf001, newer=False).read("bronze", "raw_sales")
     parent = silver.Parent("raw_sales", merged, ["transaction_id"])
     by_name = {s.target: s for s in specs}

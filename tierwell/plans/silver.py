@@ -21,7 +21,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -111,6 +111,10 @@ class Parent:
     version_col: str = VERSION_COL
     tiebreak: tuple[str, ...] = TIEBREAK
 
+    def replaced(self, df: DataFrame) -> Parent:
+        """The same parent with other rows."""
+        return replace(self, df=df)
+
 
 def read_mapping(mapping: DataFrame) -> list[TargetSpec]:
     """Collect the mapping once into target specs, in stored row order.
@@ -172,29 +176,46 @@ class MissingKeyError(ValueError):
     pass
 
 
-def dimension_load(parent: Parent, spec: TargetSpec) -> tuple[DataFrame, list[str]]:
-    """One row per non-NULL key with the attributes of its latest parent row."""
-    present, missing = _resolve(parent.df, spec)
-    key_specs = [(c, a) for c, a in present if c.is_key]
-    if len(key_specs) != len(spec.keys) or not key_specs:
+# Inside the latest parent row of a dimension key: what it won by.
+ORDER = "__order"
+
+
+def _key_columns(parent: Parent, spec: TargetSpec) -> tuple[list[tuple[ColumnSpec, str]], list[tuple[ColumnSpec, str]]]:
+    """The mapped columns that form the target's key, and the others, with their parent columns."""
+    present, _ = _resolve(parent.df, spec)
+    keys = [(c, a) for c, a in present if c.is_key]
+    if len(keys) != len(spec.keys) or not keys:
         raise MissingKeyError(f"{spec.target}: key column missing from {parent.name}")
-    key_names = [c.output_name for c, _ in key_specs]
-    attrs = [(c, a) for c, a in present if not c.is_key]
-    df = parent.df
-    for _, a in key_specs:
-        df = df.filter(F.col(a).isNotNull())
-    key_sources = sorted(a.lower() for _, a in key_specs)
-    if key_sources == sorted(k.lower() for k in parent.keys):
-        # Keyed like the parent, which is already unique on its key.
-        return mapped_projection(df, spec)
+    return keys, [(c, a) for c, a in present if not c.is_key]
+
+
+def keyed_like_parent(parent: Parent, spec: TargetSpec) -> bool:
+    """Whether the target has one row for each parent row, which is unique on its key."""
+    return sorted(c.column_name.lower() for c in spec.keys) == sorted(k.lower() for k in parent.keys)
+
+
+def latest_rows(parent: Parent, spec: TargetSpec) -> DataFrame:
+    """Each non-NULL key of a dimension with its latest parent row, packed as ``__latest``."""
+    keys, attrs = _key_columns(parent, spec)
+    df = parent.df.dropna(subset=[a for _, a in keys])
     order = [parent.version_col, *parent.tiebreak, *parent.keys]
-    packed = F.struct(*[F.col(o).alias(f"__o{i}") for i, o in enumerate(order)],
-                      *[column_transform(c, a) for c, a in attrs])
-    picked = (df.select(*[column_transform(c, a) for c, a in key_specs], packed.alias("__p"))
-              .groupBy(*key_names).agg(F.max("__p").alias("__p")))
-    out = [F.col(c.output_name) if c.is_key else F.col(f"__p.{c.output_name}").alias(c.output_name)
-           for c, _ in present]
-    return picked.select(*out), missing
+    packed = F.struct(F.struct(*order).alias(ORDER), *[column_transform(c, a) for c, a in attrs])
+    return (df.select(*[column_transform(c, a) for c, a in keys], packed.alias("__latest"))
+            .groupBy(*[c.output_name for c, _ in keys]).agg(F.max("__latest").alias("__latest")))
+
+
+def unpacked(latest: DataFrame, parent: Parent, spec: TargetSpec) -> DataFrame:
+    """The dimension whose rows :func:`latest_rows` packed."""
+    return latest.select(*[F.col(c.output_name) if c.is_key else F.col(f"__latest.{c.output_name}")
+                           for c, _ in _resolve(parent.df, spec)[0]])
+
+
+def dimension_load(parent: Parent, spec: TargetSpec) -> tuple[DataFrame, list[str]]:
+    """One row per non-NULL key with the attributes of its latest parent row."""
+    keys, _ = _key_columns(parent, spec)
+    if keyed_like_parent(parent, spec):
+        return mapped_projection(parent.df.dropna(subset=[a for _, a in keys]), spec)
+    return unpacked(latest_rows(parent, spec), parent, spec), _resolve(parent.df, spec)[1]
 
 
 def linked_dimensions(fact: TargetSpec, specs: Sequence[TargetSpec]) -> list[TargetSpec]:

@@ -99,6 +99,10 @@ class Warehouse:
                 return path
         return None
 
+    def has_version(self, path: str) -> bool:
+        """Whether the table version written to ``path`` is still there."""
+        return self._fs(path).exists(self._Path(f"{path}/_SUCCESS"))
+
     # -- catalog ---------------------------------------------------------------
     def exists(self, layer: str, table: str) -> bool:
         return self.current_path(layer, table) is not None
@@ -113,7 +117,7 @@ class Warehouse:
         return sorted(n for n in names if self.exists(layer, n))
 
     def read(self, layer: str, table: str, columns: Sequence[str] | None = None,
-             schema: T.StructType | None = None) -> DataFrame:
+             schema: T.StructType | str | None = None) -> DataFrame:
         """The current version of ``layer.table`` (operator ``layer_scan``).
 
         With a known ``schema`` the read skips inferring it from the files."""
@@ -154,13 +158,14 @@ class Warehouse:
             self._written.setdefault((layer, table.lower()), []).append(path)
         return path
 
-    def remove_old_versions(self, layer: str, table: str, keep: int = 2) -> None:
-        """Remove the versions of ``layer.table`` that this store wrote itself, but
-        for the last ``keep``. Frames that still read an older one fail afterwards."""
-        written = self._written.get((layer, table.lower()), [])
-        while len(written) > max(1, keep):
-            path = written.pop(0)
-            self._fs(path).delete(self._Path(path), True)
+    def remove_old_versions(self, layer: str, table: str | None = None, keep: int = 2) -> None:
+        """Remove the versions of ``layer.table``, or of all tables of the layer, that this
+        store wrote itself, but for the last ``keep``. Frames that still read an older one
+        fail afterwards."""
+        for (of, name), written in self._written.items():
+            while of == layer and (table is None or table.lower() == name) and len(written) > max(1, keep):
+                path = written.pop(0)
+                self._fs(path).delete(self._Path(path), True)
 
     def _next_version_path(self, layer: str, table: str) -> str:
         """A version folder past every existing one, committed or left by a failed write."""

@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierwell.operators.conversation import response_blocks
 from tierwell.plans.bronze import TIEBREAK, VERSION_COL, snapshot, upsert_table
-from tierwell.plans.incremental import refresh_silver
-from tierwell.plans.silver import Parent, TargetSpec
+from tierwell.plans.incremental import deliver
+from tierwell.plans.silver import TargetSpec
 from tierwell.sources.tables import Warehouse
 
 DAY_COL = "received_day"
@@ -53,18 +53,11 @@ def _run(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: s
 def stream_to_bronze(spark: SparkSession, source: str, schema: T.StructType, key: str,
                      warehouse: Warehouse, table: str, checkpoint: str,
                      version_col: str = VERSION_COL, tiebreak: Sequence[str] = TIEBREAK,
-                     after_merge: Callable[[DataFrame, int], None] | None = None,
                      wait: bool = True) -> StreamingQuery:
-    """Upsert arriving raw rows into ``bronze.table`` with the version guard.
-
-    ``after_merge(batch_keys, epoch)`` runs after each bronze commit with the
-    keys the micro-batch touched.
-    """
+    """Upsert arriving raw rows into ``bronze.table`` with the version guard."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        snap = upsert_table(warehouse, "bronze", table, snapshot(batch, key, version_col, tiebreak), key,
-                            newer_col=version_col, tiebreak=tiebreak)
-        if after_merge is not None:
-            after_merge(snap.select(key), epoch)
+        upsert_table(warehouse, "bronze", table, snapshot(batch, key, version_col, tiebreak), key,
+                     newer_col=version_col, tiebreak=tiebreak)
         for layer, name in (("bronze", table), ("staging", f"{table}_delivery")):
             warehouse.remove_old_versions(layer, name)
 
@@ -75,18 +68,14 @@ def stream_to_silver(spark: SparkSession, source: str, schema: T.StructType, key
                      warehouse: Warehouse, table: str, specs: Sequence[TargetSpec],
                      checkpoint: str, version_col: str = VERSION_COL,
                      tiebreak: Sequence[str] = TIEBREAK, wait: bool = True) -> StreamingQuery:
-    """Upsert arriving raw rows into bronze with the version guard, then refresh
-    the parent's silver dimensions and facts for the keys each batch touched."""
-    def after(keys: DataFrame, epoch: int) -> None:
-        bronze = warehouse.read("bronze", table)
-        changed = bronze.join(keys, key, "left_semi")
-        parent = Parent(table, bronze, [key], version_col, tuple(tiebreak))
-        refresh_silver(warehouse, parent, changed, specs)
-        for spec in specs:
-            warehouse.remove_old_versions("silver", spec.target)
-
-    return stream_to_bronze(spark, source, schema, key, warehouse, table, checkpoint,
-                            version_col, tiebreak, after_merge=after, wait=wait)
+    """Upsert arriving raw rows into bronze with the version guard, then bring the
+    parent's silver dimensions and facts up to date from what changed there."""
+    def handle(batch: DataFrame, epoch: int) -> None:
+        deliver(warehouse, table, batch, [key], specs, version_col, tiebreak)
+        for layer in ("bronze", "silver", "silver_latest", "silver_source", "staging"):
+            warehouse.remove_old_versions(layer)
+
+    return _run(file_stream(spark, source, schema), handle, checkpoint, None, wait)
 
 
 def stream_reply_blocks(spark: SparkSession, source: str, schema: T.StructType,
