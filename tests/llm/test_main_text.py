@@ -2,6 +2,7 @@ import itertools
 import math
 import os
 import re
+import time
 from html import unescape
 
 import pytest
@@ -43,6 +44,31 @@ def test_boilerplate_goes(model, tag):
     assert model.extract(PAGE % (tag, tag.split()[0])) == MAIN
 
 
+@pytest.mark.parametrize("start, end", [
+    ('<main class="content has-sidebar">', "</main>"), ('<article class="post comments-open category-cookies">', "</article>"),
+    ('<div id="content" class="with-sidebar">', "</div>"), ('<form id="aspnetForm"><article>', "</article></form>"),
+    ('<div class="page-header-fixed"><article>', "</article></div>"), ("<main id=content title=it's><div class=post-body>", "</div></main>")])
+def test_names_of_state_and_wrappers_keep_the_article(model, start, end):
+    assert model.extract((PAGE % ("article", "article")).replace("<article>", start).replace("</article>", end)) == MAIN
+
+
+def test_form_around_the_whole_page(model):
+    page = (PAGE % ("article", "article")).replace("<body>", "<body><form id='all'>").replace("</body>", "</form></body>")
+    assert model.extract(page) == MAIN
+
+
+def test_comments_in_articles_of_their_own_go(model):
+    page = (PAGE % ("article", "article")).replace("<aside>", "<div id=comments><article class=comment-body><p>" + "I think so too. " * 9 + "</p></article></div><aside>")
+    assert model.extract(page) == MAIN
+
+
+@pytest.mark.parametrize("tail", ["<a" + ' b="c>" d' * 50_000, "<a " * 100_000, "<!" * 100_000, "<a b='" * 50_000, "<a b=\"" + "x=" * 100_000])
+def test_time_grows_with_the_page(model, tail):
+    start = time.process_time()
+    assert model.extract("<article><p>Some words to keep here.</p></article>" + tail) == "Some words to keep here."
+    assert time.process_time() - start < 2
+
+
 @pytest.mark.parametrize("gone", ["</head>", "</head><body>"])
 def test_head_without_end_tag(model, gone):
     page = PAGE % ("article", "article")

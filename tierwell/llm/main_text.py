@@ -25,7 +25,9 @@ from tierwell.llm.batches import append, extended, slices, without
 from tierwell.sources.tables import read_table
 
 SAMPLE = 400
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>", re.S)
+# Every alternative that starts also ends, if need be with the page, and none is tried twice: time grows with the page.
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"
+                  r"((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)", re.S)
 _MARKED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _BLANK = re.compile(r"\s+")
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
@@ -50,6 +52,12 @@ AGAINST = {"ad", "ads", "advert", "advertisement", "aside", "banner", "breadcrum
            "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "related", "replies", "reply",
            "share", "sharing", "sidebar", "social", "sponsored", "subscribe", "toolbar", "widget"}
 IN_FAVOUR = {"article", "content", "entry", "main", "post", "story"}
+# Elements that hold the main text whatever their names say, unless these begin with one of the second set.
+MAIN = {"article", "main"}
+NOT_MAIN = {"ad", "ads", "advert", "comment", "comments", "promo", "related", "replies", "reply", "sponsored", "teaser"}
+# Names with such a word tell the state, layout or topic of an element, not what it is: has-sidebar, comments-open.
+STATES = {"category", "closed", "disabled", "enabled", "fixed", "format", "has", "is", "no", "open", "status", "tag", "type",
+          "with", "without"}
 
 
 @dataclass
@@ -74,10 +82,12 @@ def _hint(tag: str, attributes: str) -> str:
     """What the names of an element say; those of the whole page list what it may hold."""
     if tag in {"body", "html"}:
         return "none"
-    names = {tag}
-    for value in _MARKED.findall(attributes):
-        names.update(word.lower() for word in _WORD.findall(value))
-    return "against" if names & AGAINST else "for" if names & IN_FAVOUR else "none"
+    names = [[word.lower() for word in _WORD.findall(name)] for value in _MARKED.findall(attributes) for name in value.strip("\"'").split()]
+    names = [words for words in names if words and STATES.isdisjoint(words)]
+    if tag in MAIN:
+        return "against" if any(words[0] in NOT_MAIN for words in names) else "for"
+    found = {tag}.union(*names)
+    return "against" if found & AGAINST else "for" if found & IN_FAVOUR else "none"
 
 
 def parse(text: str) -> Page:
@@ -137,8 +147,7 @@ def parse(text: str) -> Page:
             continue
         hint = _hint(name, tag[3]) if tag[3] or name not in INLINE else "none"
         if name not in INLINE or hint == "against":
-            # What lies in a part named against the main text shares its name.
-            page.nodes.append(Node(parent, name, "against" if page.nodes[parent].hint == "against" else hint))
+            page.nodes.append(Node(parent, name, hint))
             parent = len(page.nodes) - 1
         open_tags.append((name, parent))
     _describe(page)
@@ -146,11 +155,25 @@ def parse(text: str) -> Page:
 
 
 def _describe(page: Page) -> None:
-    total, linked = [n.chars for n in page.nodes], [n.linked for n in page.nodes]
-    for i in range(len(page.nodes) - 1, 0, -1):
-        total[page.nodes[i].parent] += total[i]
-        linked[page.nodes[i].parent] += linked[i]
-    for i, node in enumerate(page.nodes):
+    """Give each node its features, once the whole page is known.
+
+    What lies in a part named against the main text shares its name, unless the part
+    wraps most of the page and the main text with it, such as a form around everything.
+    """
+    nodes = page.nodes
+    total, linked = [n.chars for n in nodes], [n.linked for n in nodes]
+    whole, holds = sum(total), [n.hint == "for" and n.tag in MAIN for n in nodes]
+    for i in range(len(nodes) - 1, 0, -1):
+        above = nodes[i].parent
+        holds[i] = holds[i] or (nodes[i].hint == "for" and 4 * total[i] >= whole)
+        total[above] += total[i]
+        linked[above] += linked[i]
+        holds[above] = holds[above] or holds[i]
+    for i, node in enumerate(nodes):
+        if node.hint == "against" and holds[i] and 2 * total[i] > total[0]:
+            node.hint = "none"
+        if i and nodes[node.parent].hint == "against":
+            node.hint = "against"
         links = "none" if not linked[i] else "some" if 3 * linked[i] < total[i] else "most"
         node.features = (f"hint {node.hint}", f"tag {node.tag}", f"links {links}",
                          f"size {min(4, int(math.log2(node.chars + 1)) // 2)}")
@@ -162,12 +185,12 @@ def labels_of(page: Page) -> list[bool] | None:
     Content is what lies in the ``article`` or ``main`` element, but for parts whose
     names speak against it.
     """
-    if not any(n.tag in {"article", "main"} for n in page.nodes):
+    if not any(n.tag in MAIN for n in page.nodes):
         return None
     marks: list[bool] = []
     for node in page.nodes:
         inside = node.parent >= 0 and marks[node.parent]
-        marks.append(node.hint != "against" and (inside or node.tag in {"article", "main"}))
+        marks.append(node.hint != "against" and (inside or node.tag in MAIN))
     return marks
 
 
