@@ -78,25 +78,31 @@ def bm25_search(chunks: DataFrame, requests: DataFrame, k: int = 3, k1: float =
     idf(t) = ln(1 + (N - n + 0.5)/(n + 0.5)) over all chunks; only scores > 0
     count.
 
-    Only postings of tokens that some request holds are kept. They carry what
-    the score and the category filter need, so the join gives scored rows of
-    fixed size, and paths are looked up for the winners alone.
+    Texts are split once, and only postings of tokens that some request holds are
+    kept and stored. They carry what the score and the category filter need, so the
+    join gives scored rows of fixed size, and paths are looked up for the winners alone.
+    As both sides of that join are stored, adaptive execution can split a common word.
     """
-    toks = chunks.select("chunk_id", F.col("category").alias("__ccat"), tokenize(F.col("chunk")).alias("__t"))
-    stats = toks.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("__t")).alias("avg")).first()
+    folder = run_folder(chunks.sparkSession, "bm25")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return chunks.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    toks = stored(chunks.select("chunk_id", F.col("category").alias("__ccat"), tokenize(F.col("chunk")).alias("__t"))
+                  .withColumn("__len", F.size("__t")), "tokens")
+    stats = toks.agg(F.count(F.lit(1)).alias("n"), F.avg("__len").alias("avg")).first()
     n_chunks, avglen = int(stats["n"]), float(stats["avg"] or 0.0)
-    if n_chunks == 0:
-        return requests.sparkSession.createDataFrame([], RANKED_SCHEMA)
     q = (requests.select("request_id", F.col("category").alias("__qcat"),
                          F.explode(F.array_distinct(tokenize(F.col("query_text")))).alias("token")))
-    postings = (toks.select("chunk_id", "__ccat", F.size("__t").alias("__len"), F.explode("__t").alias("token"))
-                .join(q.select("token").distinct(), "token", "left_semi")
-                .groupBy("chunk_id", "__ccat", "__len", "token").agg(F.count(F.lit(1)).alias("__f")))
+    postings = stored(toks.select("chunk_id", "__ccat", "__len", F.explode("__t").alias("token"))
+                      .join(q.select("token").distinct(), "token", "left_semi")
+                      .groupBy("chunk_id", "__ccat", "__len", "token").agg(F.count(F.lit(1)).alias("__f")), "postings")
     doc_freq = postings.groupBy("token").agg(F.count(F.lit(1)).alias("__n"))
     idf = F.log(F.lit(1.0) + (F.lit(float(n_chunks)) - F.col("__n") + 0.5) / (F.col("__n") + 0.5))
-    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("__len") / F.lit(avglen if avglen else 1.0))
+    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("__len") / F.lit(avglen or 1.0))
     term = F.col("__idf") * F.col("__f") * F.lit(k1 + 1.0) / (F.col("__f") + norm)
-    wanted = q.join(doc_freq.select("token", idf.alias("__idf")), "token")
+    wanted = stored(q.join(doc_freq.select("token", idf.alias("__idf")), "token"), "wanted")
     hits = (postings.join(wanted, "token")
             .filter(F.col("__qcat").isNull() | (F.col("__qcat") == F.col("__ccat")))
             .groupBy("request_id", "chunk_id").agg(F.sum(term).alias("score"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tierwell.functions.text import strip_ws
 from tierwell.operators.retrieval import approx_cosine_search, bm25_search, cosine_search
+from tierwell.plans.answers import questions
 from tierwell.sources.tables import read_table
 
 TOP_K = 3
@@ -33,6 +34,29 @@ def chunk_search_cosine_approx(spark: SparkSession, folder: str) -> DataFrame:
     return approx_cosine_search(_chunks(spark, folder), _requests(spark, folder), k=TOP_K)
 
 
+def extended_questions(asked: DataFrame) -> DataFrame:
+    """Each question that isn't NULL with the questions of its conversation up to it, as ``search_text``."""
+    so_far = Window.partitionBy("conv_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (asked.withColumn("search_text", F.array_join(F.collect_list("question").over(so_far), " "))
+            .where("question IS NOT NULL").select("conv_id", "turn", "search_text"))
+
+
+def passages_for(asked: DataFrame, chunks: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The best passages for each extended question; equal ones are searched once."""
+    extended = extended_questions(asked)
+    text = F.col("search_text")
+    requests = extended.select(text.alias("request_id"), text.alias("query_text"), F.lit(None).cast("string").alias("category")).distinct()
+    best = (bm25_search(chunks, requests, k=k).groupBy("request_id")
+            .agg(F.array_sort(F.collect_list(F.struct("rank", "chunk_id"))).alias("best")))
+    ids = F.coalesce(F.transform("best", lambda b: b["chunk_id"]), F.array().cast("array<bigint>"))
+    return extended.join(best, text == F.col("request_id"), "left").select("conv_id", "turn", "search_text", ids.alias("chunk_ids"))
+
+
+def chat_passage_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The document passages for each chat question, read together with the earlier ones."""
+    return passages_for(questions(spark, folder), _chunks(spark, folder))
+
+
 def duplicate_chunks(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of chunks with identical text.
 

@@ -160,10 +160,10 @@ class Warehouse:
 
     def remove_old_versions(self, layer: str, table: str | None = None, keep: int = 2) -> None:
         """Remove the versions of ``layer.table``, or of all tables of the layer, that this
-        store wrote itself, but for the last ``keep``. Frames that still read an older one
+        store wrote itself, but for the last ``keep``. Frames that still read one of them
         fail afterwards."""
         for (of, name), written in self._written.items():
-            while of == layer and (table is None or table.lower() == name) and len(written) > max(1, keep):
+            while of == layer and (table is None or table.lower() == name) and len(written) > keep:
                 path = written.pop(0)
                 self._fs(path).delete(self._Path(path), True)
 
