@@ -44,6 +44,13 @@ def test_base_spans_match_plain_patterns(spark):
             assert base_spans(row) == brute(texts[row.doc_id]), texts[row.doc_id][:60]
 
 
+def test_many_matches_in_one_text(spark):
+    # Made-up logs: every line has an address, a card or a plain number.
+    text = "\n".join((f"10.{i % 300}.0.{i % 99} é", f"+1 555 {i:07} x", f"no {i}", f"u{i}@example.org")[i % 4] for i in range(12_000))
+    row = p.find_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert base_spans(row) == brute(text)
+
+
 def test_secrets_are_learnt_from_votes(spark):
     # Invented tokens and sentences.
     rows = [(i, f'some words {i} here, token = "{hashlib.sha1(str(i).encode()).hexdigest()}" and page {i % 90} of chapter 3')

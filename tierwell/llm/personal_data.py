@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,22 +40,45 @@ ANNOUNCING = ["account", "api", "auth", "bearer", "credential", "iban", "key", "
 HARMLESS = ["cc", "chapter", "figure", "license", "page", "section", "table", "version", "volume"]
 FEATURES = ["size", "form", "before", "after"]
 _BEFORE = 24
+_PIECE = 1000
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed a single time."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into about as many blocks as a block has items.
+
+    Arrays only grow by being copied, and can only be searched from the start. By
+    blocks, either takes far less than the square of their length.
+    """
+    size = F.greatest(F.lit(1), F.ceil(F.sqrt(F.size(items))).cast("int"))
+    return F.when(F.size(items) > 0, F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(items) - 1) / size).cast("int")), lambda b: F.slice(items, b * size + 1, size))
+    ).otherwise(F.array())
+
+
+def _running(lengths: Column) -> Column:
+    """The sum of an array of numbers up to and with each of them."""
+    def summed(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.array(F.lit(0)), lambda done, n: F.array_append(done, F.element_at(done, -1) + n))
+
+    return _once(F.transform(_blocks(lengths), summed), lambda blocks: _once(
+        summed(F.transform(blocks, lambda b: F.element_at(b, -1))), lambda before: F.flatten(F.transform(
+            blocks, lambda b, i: F.transform(F.slice(b, 2, F.size(b)), lambda n: n + F.get(before, i))))))
 
 
 def matches(text: Column, pattern: str) -> Column:
     """(start, end, value) of the leftmost matches that don't overlap, in code points."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(found.alias("value"), F.slice(F.split(text, pattern, -1), 1, F.size(found)).alias("gap"))
-    kind = "array<struct<start:int,end:int,value:string>>"
-    walked = F.aggregate(
-        pairs, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans")),
-        lambda done, x: F.struct(
-            (done["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("at"),
-            F.concat(done["spans"], F.array(F.struct(
-                (done["at"] + F.length(x["gap"])).alias("start"),
-                (done["at"] + F.length(x["gap"]) + F.length(x["value"])).alias("end"), x["value"].alias("value")))
-            ).alias("spans")))
-    return F.when(text.rlike(pattern), walked["spans"]).otherwise(F.array().cast(kind))
+    def placed(values: Column) -> Column:
+        lengths = F.zip_with(F.slice(F.split(text, pattern, -1), 1, F.size(values)), values, lambda gap, v: F.length(gap) + F.length(v))
+        return F.zip_with(_running(lengths), values, lambda end, v: F.struct(
+            (end - F.length(v)).alias("start"), end.alias("end"), v.alias("value")))
+
+    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    return F.when(text.rlike(pattern), _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)).otherwise(none)
 
 
 def _digits(value: Column) -> Column:
@@ -85,29 +109,40 @@ CHECKS = {
 
 def _candidates(text: Column, base: list[Column]) -> Column:
     """Strings with digits outside the base spans: place, votes and features."""
-    def outside(x: Column) -> Column:
-        return reduce(Column.__and__, [~F.exists(spans, lambda s: (s["start"] < x["end"]) & (s["end"] > x["start"]))
-                                       for spans in base])
-
-    def described(x: Column) -> Column:
-        value, size = x["value"], x["end"] - x["start"]
-        near = F.lower(F.substring(text, F.greatest(x["start"] - _BEFORE, F.lit(0)) + 1, F.least(x["start"], F.lit(_BEFORE))))
-        before, after = F.substring(near, -1, 1), F.substring(text, x["end"] + 1, F.lit(1))
-        mixed = value.rlike("[A-Za-z]")
-        words = lambda known: near.rlike(r"\b(" + "|".join(known) + r")\b[^\n]*$")
-        enclosed = before.rlike("[\"'=:]") | near.rlike("[=:] ?$")
-        return F.struct(
-            x["start"].alias("start"), x["end"].alias("end"),
-            F.when((size >= 16) & mixed, 1).when(size <= 6, -1).otherwise(0).alias("shape"),
-            F.when(words(HARMLESS), -1).when(words(ANNOUNCING), 1).otherwise(0).alias("gazetteer"),
-            F.when(enclosed, 1).when(before.rlike("[a-z ]"), -1).otherwise(0).alias("context"),
-            F.least(size / 8, F.lit(6)).cast("int").alias("size"),
-            F.when(value.rlike("^[0-9a-f]+$") & mixed, "hex").when(~mixed, "digits")
-            .when(value.rlike("[@/+]"), "signs").otherwise("letters").alias("form"),
-            F.when(before.rlike("[\"']"), "quote").when(enclosed, "equals").otherwise("other").alias("before"),
-            F.when(after.rlike("[\"']"), "quote").otherwise("other").alias("after"))
-
-    return F.transform(F.filter(matches(text, SECRET), outside), described)
+    def free(found: Column, spans: Column) -> Column:
+        """Those that touch none of the spans, which are in order and don't overlap."""
+        touches = lambda x, first, last: (first["start"] < x["end"]) & (last["end"] > x["start"])
+        return F.when(F.size(spans) == 0, found).otherwise(_once(_blocks(spans), lambda blocks: F.filter(found, lambda x: ~F.exists(
+            blocks, lambda b: touches(x, F.get(b, F.lit(0)), F.element_at(b, -1)) & F.exists(b, lambda s: touches(x, s, s))))))
+
+    # Places in a long text are counted from its start, so each is looked up in a short piece.
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PIECE}}}"), F.lit(0))
+    return F.when(text.rlike("[0-9]"), _once(pieces, lambda p: F.transform(
+        reduce(free, base, matches(text, SECRET)), lambda x: _described(p, x)))).otherwise(F.array())
+
+
+def _described(pieces: Column, x: Column) -> Column:
+    """A string with its votes and features; ``pieces`` are those of its text."""
+    piece = lambda i: F.coalesce(F.get(pieces, i), F.lit(""))
+    at = F.floor(x["start"] / _PIECE).cast("int")
+    place = x["start"] - F.greatest(at - 1, F.lit(0)) * _PIECE
+    around = F.when(at > 0, F.concat(piece(at - 1), piece(at))).otherwise(piece(at))
+    near = F.lower(F.substring(around, F.greatest(place - _BEFORE, F.lit(0)) + 1, F.least(place, F.lit(_BEFORE))))
+    before, after = F.substring(near, -1, 1), F.substring(piece(F.floor(x["end"] / _PIECE).cast("int")), x["end"] % _PIECE + 1, F.lit(1))
+    value, size = x["value"], x["end"] - x["start"]
+    mixed = value.rlike("[A-Za-z]")
+    words = lambda known: near.rlike(r"\b(" + "|".join(known) + r")\b[^\n]*$")
+    enclosed = before.rlike("[\"'=:]") | near.rlike("[=:] ?$")
+    return F.struct(
+        x["start"].alias("start"), x["end"].alias("end"),
+        F.when((size >= 16) & mixed, 1).when(size <= 6, -1).otherwise(0).alias("shape"),
+        F.when(words(HARMLESS), -1).when(words(ANNOUNCING), 1).otherwise(0).alias("gazetteer"),
+        F.when(enclosed, 1).when(before.rlike("[a-z ]"), -1).otherwise(0).alias("context"),
+        F.least(size / 8, F.lit(6)).cast("int").alias("size"),
+        F.when(value.rlike("^[0-9a-f]+$") & mixed, "hex").when(~mixed, "digits")
+        .when(value.rlike("[@/+]"), "signs").otherwise("letters").alias("form"),
+        F.when(before.rlike("[\"']"), "quote").when(enclosed, "equals").otherwise("other").alias("before"),
+        F.when(after.rlike("[\"']"), "quote").otherwise("other").alias("after"))
 
 
 LABELERS = ["shape", "gazetteer", "context"]

@@ -169,8 +169,9 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     found = stored(spark, suspected_lines(
         docs, twice_seen(docs, text, lambda t: line_hashes(t, min_chars)), doc_id, text, min_chars), "lines")
     # Counting (line, document) pairs first spreads a line that most documents have over many tasks.
-    holders = (found.distinct().groupBy("key")
-               .agg(F.count("*").alias("__n"), F.max(doc_id).alias("__last")).where(F.col("__n") >= min_documents))
+    # The counts are stored, as an aggregate below the join would keep such a line in one task there.
+    holders = stored(spark, found.distinct().groupBy("key").agg(F.count("*").alias("__n"), F.max(doc_id).alias("__last"))
+                     .where(F.col("__n") >= min_documents), "holders")
     drops = (found.join(holders, "key").where(F.col(doc_id) != F.col("__last"))
              .groupBy(doc_id).agg(F.collect_set("key").alias("__drop")))
     joined = docs.join(drops, doc_id, "left").select(*(f"`{c}`" for c in docs.columns), "__drop")
