@@ -1,4 +1,4 @@
-"""Assistant stand-ins and the intent classifier on questions written here."""
+"""Assistant stand-ins on questions written here."""
 
 import json
 
@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tierwell.plans.assistant import (
     chart_standin,
     condense_standin,
-    intent_label,
     rewrite_standin,
     sql_standin,
 )
@@ -80,14 +79,6 @@ def test_chart_standin():
     assert advice["yAxis"]["column"] == "units"
 
 
-def test_intent_label(spark):
-    df = spark.createDataFrame([("Turn off machine 54 now",), ("Can you suggest what to check next?",),
-                                ("Show total units per machine type",), (None,),
-                                ("Which machines stop most often?",)], "q string")
-    assert [r.i for r in df.select(intent_label(F.col("q")).alias("i")).collect()] == \
-        ["action", "suggestion", "data", None, "data"]
-
-
 def test_statement_guard():
     assert not is_query("DELETE FROM fct_readings")
     assert is_query("-- note\nWITH x AS (SELECT 1) SELECT * FROM x")

@@ -38,18 +38,6 @@ def control_entries(control: DataFrame) -> list[dict[str, Any]]:
     return [r.asDict() for r in rows]
 
 
-def control_filter(df: DataFrame, control: DataFrame, on: str, control_on: str = "table_name",
-                   flag_col: str = "table_creation", flag: str = "Y") -> DataFrame:
-    """Keep rows of ``df`` whose control entry carries ``flag``.
-
-    The control side is small and fixed-size, so it is broadcast into a
-    left-semi join; ``df`` is not shuffled.
-    """
-    enabled = (control.filter(F.col(flag_col) == F.lit(flag))
-               .select(F.col(control_on).alias("__control_key")).distinct())
-    return df.join(F.broadcast(enabled), F.col(on) == F.col("__control_key"), "left_semi")
-
-
 def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 

@@ -5,8 +5,7 @@ questions at once.
 Each model step is :func:`batch_complete` over a prompt column, so any text
 function (a client for a hosted model, a local model) can be passed in. The
 registered jobs use deterministic rule-based stand-ins, so they run offline and
-give the same answer every time. The intent classifier is plain Spark
-expressions.
+give the same answer every time.
 """
 
 from __future__ import annotations
@@ -19,9 +18,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwell.functions.text import squeeze_ws
 from tierwell.operators.conversation import batch_complete, history_window, prompt_column
 from tierwell.plans.chat import HISTORY_TURNS, messages, rewrite_prompts, user_question
+from tierwell.plans.intents import question_intent_classify
 from tierwell.plans.statements import result_profiles, silver_views, statement_outcomes
 from tierwell.session import checkpoint_root
 
@@ -90,8 +89,6 @@ PLAIN_WORDS = STOPWORDS | frozenset(
 # A request to act starts with its verb: "stop machine 4", not "which machines stop most often".
 ACTION_PATTERN = (r"(?i)^\W*((please|now|can you|could you|would you|por favor)\W+)*(turn (off|on)|shut ?down|restart|stop|start|delete|remove|drop|update|"
                   r"reset|send|e-?mail|notify|schedule|order|create|book|cancel|apaga|borra)\b")
-SUGGESTION_PATTERN = (r"(?i)\b(suggest\w*|recommend\w*|advice|advise|ideas?|tips?|what should|"
-                      r"what else|how (can|could|should) (i|we))\b")
 
 
 def rewrite_standin(prompt: str | None, row: Mapping[str, Any]) -> str:
@@ -340,23 +337,6 @@ def chart_advice_model(spark: SparkSession, folder: str) -> DataFrame:
     return chart_advice(profiles)
 
 
-def intent_label(question) -> F.Column:
-    """'action', 'suggestion' or 'data' for a question, by its wording."""
-    q = squeeze_ws(question)
-    return (F.when(q.isNull(), F.lit(None).cast("string"))
-            .when(q.rlike(ACTION_PATTERN), "action")
-            .when(q.rlike(SUGGESTION_PATTERN), "suggestion")
-            .otherwise("data"))
-
-
-def question_intent_classify(spark: SparkSession, folder: str) -> DataFrame:
-    """A three-label intent for every user question: data, suggestion or action."""
-    msgs = messages(spark, folder)
-    users = msgs.filter(F.col("role") == "user").select(
-        "conv_id", "turn", user_question(F.col("content")).alias("question"))
-    return users.withColumn("intent", intent_label(F.col("question")))
-
-
 def question_answer_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every user question answered end to end: intent, rewrite, SQL, outcome,
     result size and chart advice."""
