@@ -1,15 +1,14 @@
 """Assistant stand-ins on questions written here."""
 
 import json
-
-import pytest
-from pyspark.sql import functions as F
+from datetime import datetime
 
 from tierwell.plans.assistant import (
     chart_standin,
     condense_standin,
+    remembered_statements,
     rewrite_standin,
-    sql_standin,
+    sql_statements,
 )
 from tierwell.plans.statements import is_query, prepare_statement
 
@@ -21,53 +20,20 @@ def test_rewrite_and_condense():
         == "pressure trend daily vibration bore mill"
 
 
-def test_sql_standin_templates():
-    sql = sql_standin("p", {"rewritten": "What is the defect rate by product type?"})
-    assert sql == ("SELECT product_type, SUM(defects) / NULLIF(SUM(units), 0) AS defect_rate "
-                   "FROM fct_readings GROUP BY 1 ORDER BY 1")
-    assert "WHERE month(ts) = 6 AND lower(machine_type) = 'spot welder'" in sql_standin(
-        "p", {"rewritten": "What was the average pressure for Spot Welder machines in June?"})
-    assert is_query(sql)
-    try:
-        sql_standin("p", {"rewritten": "Turn off machine 54 now?"})
-    except ValueError as exc:
-        assert str(exc) == "not_a_data_question"
-    else:
-        raise AssertionError("an action question must not become SQL")
-
-
-def test_questions_keep_their_conditions(spark):
-    """Result rows of whole questions over readings made up for the test."""
-    spark.createDataFrame([
-        ("A", "Stamping Press", "Gear Hub M", "2024-09-03", 300, 4, 1.0),
-        ("B", "Stamping Press", "Gear Hub M", "2024-09-04", 100, 1, 2.0),
-        ("B", "Stamping Press", "Panel X", "2024-08-04", 900, 2, 3.0),
-        ("C", "New Lathe", "Panel X", "2024-08-05", 10, 3, 4.0)],
-        "machine_id string, machine_type string, product_type string, day string, downtime_min int, "
-        "defects int, vibration double").withColumn("ts", F.to_timestamp("day")).createOrReplaceTempView("fct_readings")
-
-    def ask(question):
-        return [tuple(r) for r in spark.sql(sql_standin("p", {"rewritten": question})).collect()]
-
-    assert ask("Which Stamping Press had the most downtime in September?") == [("A", 300)]
-    assert ask("Which Stamping Press had the most downtime in 2024-08?") == [("B", 900)]
-    assert ask("List machines that were down for more than 299 minutes?") == [("A", 300), ("B", 1000)]
-    assert ask("How many defects did Panel X have last month?") == [(5,)]
-    assert ask("How many defects did Gear Hub M have in the third quarter of 2024?") == [(5,)]
-    assert ask("Compare vibration between New Lathe and Stamping Press machines?") == [
-        ("New Lathe", 4.0), ("Stamping Press", 2.0)]
-    assert abs(ask("Is there a correlation between vibration and defects?")[0][0] + 0.2) < 1e-9
-    spark.catalog.dropTempView("fct_readings")
-
-
-@pytest.mark.parametrize("question, error", [
-    ("And pressure?", "needs_history"),
-    ("Average temperature on night shifts?", "not_understood: night shifts"),
-    ("Why are Bore Mill machines failing so often?", "not_understood: bore mill so often"),
-])
-def test_questions_not_understood_are_errors(question, error):
-    with pytest.raises(ValueError, match=error):
-        sql_standin("p", {"rewritten": question})
+def test_questions_get_the_newest_sql_of_an_equal_one(spark):
+    text = lambda q: [("text", q, None, None)]
+    msgs = spark.createDataFrame([(c, t, "user", text(q)) for c, t, q in (
+        (1, 0, " total  units "), (2, 0, "Total units?"), (3, 0, "TOTAL UNITS."), (4, 0, "defects"), (5, 0, None), (6, 0, "power"))],
+        "conv_id long, turn int, role string, content array<struct<type string, text string, suggestions array<string>, statement string>>")
+    body = lambda *sql: json.dumps({"message": {"content": [{"type": "sql", "statement": s} for s in sql]}})
+    replies = spark.createDataFrame([
+        (1, 1, 1, 200, body("old"), datetime(2024, 1, 1)), (2, 2, 1, 200, body("new", "second"), datetime(2024, 1, 2)),
+        (3, 4, 1, 500, body("failed"), datetime(2024, 1, 3)), (4, 6, 1, 200, body("power"), datetime(2024, 1, 3))],
+        "reply_id long, conv_id long, turn int, status int, body string, received_at timestamp")
+    found = {r.conv_id: (r.statement, r.error) for r in remembered_statements(msgs, replies).collect()}
+    assert found == {1: ("new", None), 2: ("new", None), 3: ("new", None), 4: (None, "never_answered"), 5: (None, "null_prompt"), 6: ("power", None)}
+    own = {r.conv_id: r.statement for r in sql_statements(msgs, lambda prompt, row: f"SELECT '{row['rewritten']}'").collect()}
+    assert own[4] == "SELECT 'Defects?'" and len(own) == 6
 
 
 def test_chart_standin():

@@ -18,11 +18,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierwell.operators.conversation import batch_complete, history_window, prompt_column
+from tierwell.operators.conversation import batch_complete, history_window, prompt_column, reply_blocks_of_kind
 from tierwell.plans.chat import HISTORY_TURNS, messages, rewrite_prompts, user_question
 from tierwell.plans.intents import question_intent_classify
 from tierwell.plans.statements import result_profiles, silver_views, statement_outcomes
 from tierwell.session import checkpoint_root
+from tierwell.sources.tables import read_table
 
 TextFn = Callable[[str | None, Mapping[str, Any]], str]
 
@@ -44,52 +45,6 @@ STOPWORDS = frozenset(
     "over per show than that the their them then there these they this those to was were what "
     "when where which who why will with".split())
 
-MONTHS = ("january", "february", "march", "april", "may", "june", "july", "august", "september",
-          "october", "november", "december")
-QUARTERS = {"first": 1, "second": 2, "third": 3, "fourth": 4, "q1": 1, "q2": 2, "q3": 3, "q4": 4}
-
-# Question words mapped to the measure they ask for, most specific first.
-MEASURES = (
-    ("defect rate", "SUM(defects) / NULLIF(SUM(units), 0) AS defect_rate"),
-    ("downtime", "SUM(downtime_min) AS downtime_min"),
-    ("failing", "SUM(CASE WHEN lower(status) = 'down' THEN 1 ELSE 0 END) AS down_readings"),
-    ("down", "SUM(CASE WHEN lower(status) = 'down' THEN 1 ELSE 0 END) AS down_readings"),
-    ("defect", "SUM(defects) AS defects"),
-    ("units", "SUM(units) AS units"),
-    ("power", "AVG(power_kw) AS avg_power_kw"),
-    ("temperature", "AVG(temperature) AS avg_temperature"),
-    ("vibration", "AVG(vibration) AS avg_vibration"),
-    ("pressure", "AVG(pressure) AS avg_pressure"),
-    ("humidity", "AVG(humidity) AS avg_humidity"),
-)
-
-# Question words mapped to the grouping they ask for.
-GROUPS = (
-    ("product type", "product_type"),
-    ("machine type", "machine_type"),
-    ("daily", "CAST(ts AS DATE) AS day"),
-    ("per day", "CAST(ts AS DATE) AS day"),
-    ("trend", "CAST(ts AS DATE) AS day"),
-    ("month", "CAST(date_trunc('month', ts) AS DATE) AS month"),
-    ("which", "machine_id"),
-    ("per machine", "machine_id"),
-    ("machines", "machine_type"),
-)
-
-# Columns that a distribution or correlation question may name.
-VALUE_COLUMNS = {"temperature": "temperature", "vibration": "vibration", "pressure": "pressure",
-                 "humidity": "humidity", "power": "power_kw", "units": "units", "defects": "defects",
-                 "downtime": "downtime_min"}
-
-# Words that ask for nothing beyond the measure and the grouping.
-PLAIN_WORDS = STOPWORDS | frozenset(
-    "average total mean show list compare give tell many much produced usage reading readings rate "
-    "time machine machines between there please every each all overall number cuántos cuántas hubo".split())
-
-# A request to act starts with its verb: "stop machine 4", not "which machines stop most often".
-ACTION_PATTERN = (r"(?i)^\W*((please|now|can you|could you|would you|por favor)\W+)*(turn (off|on)|shut ?down|restart|stop|start|delete|remove|drop|update|"
-                  r"reset|send|e-?mail|notify|schedule|order|create|book|cancel|apaga|borra)\b")
-
 
 def rewrite_standin(prompt: str | None, row: Mapping[str, Any]) -> str:
     """Rewrite the question as one plain sentence ending in '?'."""
@@ -121,109 +76,6 @@ def condense_standin(prompt: str | None, row: Mapping[str, Any]) -> str:
     return " ".join(words)
 
 
-class _Question:
-    """A question whose understood phrases are taken out one by one."""
-
-    def __init__(self, text: str):
-        self.left = " ".join(text.lower().split()).rstrip("?.! ")
-
-    def take(self, pattern: str) -> re.Match | None:
-        found = re.search(pattern, self.left)
-        if found:
-            self.left = f"{self.left[:found.start()]} , {self.left[found.end():]}"
-        return found
-
-    def unknown(self) -> list[str]:
-        return [w for w in re.findall(r"\w+", self.left) if w not in PLAIN_WORDS]
-
-
-def _period(q: _Question) -> list[str]:
-    """Conditions on the time that the question names; months are counted back from the latest reading."""
-    out = []
-    if q.take(r"\b(in |during |over )?(the )?last month\b"):
-        out.append("date_trunc('MONTH', ts) = (SELECT add_months(date_trunc('MONTH', max(ts)), -1) FROM fct_readings)")
-    if found := q.take(rf"\b(?:in|en|during|for|of) ({'|'.join(MONTHS)})\b"):
-        out.append(f"month(ts) = {MONTHS.index(found[1]) + 1}")
-    if found := q.take(r"\b(?:in|en|during|for|of) (?:the )?(?:(first|second|third|fourth) quarter|(q[1-4]))\b"):
-        out.append(f"quarter(ts) = {QUARTERS[found[1] or found[2]]}")
-    if found := q.take(r"\b(?:in|en|during|for|of) ((?:19|20)\d\d)-(0[1-9]|1[0-2])\b"):
-        out.append(f"year(ts) = {found[1]} AND month(ts) = {int(found[2])}")
-    if found := q.take(r"(?:\b(?:in|en|during|for|of) |, *)(?:of )?((?:19|20)\d\d)\b(?!-)"):
-        out.append(f"year(ts) = {found[1]}")
-    return out
-
-
-def _named(q: _Question) -> list[str]:
-    """Conditions on the machine and product types that the question names, whatever they are called."""
-    name = r"((?!machines?\b|products?\b|each\b|every\b|all\b|the\b)[\w-]+(?: [\w-]+){0,3}?)"
-    end = r"(?: machines?)?(?= *(?:,|$))"
-    if found := q.take(rf"\bbetween {name} and {name} machines\b"):
-        q.left += " by machine type"
-        return [f"lower(machine_type) IN ('{found[1]}', '{found[2]}')"]
-    if found := q.take(rf"\bdid {name} have\b"):
-        return [f"lower(product_type) = '{found[1]}'"]
-    if found := q.take(rf"(?<=\bwhich ){name}(?: machines?)? (?:had|has|have)\b") or q.take(rf"\bfor {name}{end}"):
-        return [f"lower(machine_type) = '{found[1]}'"]
-    return []
-
-
-def _value_column(text: str) -> str:
-    column = next((c for w, c in VALUE_COLUMNS.items() if w in text), None)
-    if column is None:
-        raise ValueError("no_measure")
-    return column
-
-
-def sql_standin(prompt: str | None, row: Mapping[str, Any]) -> str:
-    """A template translation of a readings question into SQL over fct_readings.
-
-    Every part of the question must be understood: words that no template covers
-    raise an error that names them, so a condition is never left out.
-    """
-    if prompt is None or not row.get("rewritten"):
-        raise ValueError("null_prompt")
-    q = _Question(row["rewritten"])
-    if re.search(ACTION_PATTERN, q.left):
-        raise ValueError("not_a_data_question")
-    if re.match(r"(and|what about|how about|y)\b", q.left):
-        raise ValueError("needs_history")
-    where = _period(q)
-    having = order = ""
-    group = measure = None
-    if found := q.take(r"\bcorrelation between ([\w ]+?) and ([\w ]+?)(?= *(?:,|$| for ))"):
-        select = f"corr({_value_column(found[1])}, {_value_column(found[2])}) AS correlation"
-    elif found := q.take(r"^distribution of ([\w ]+?)(?: readings)?(?= *(?:,|$| for ))"):
-        select = _value_column(found[1])
-    else:
-        select = None
-        if found := q.take(r"\bdown for (more|less) than (\d+) (minute|hour)s?\b"):
-            minutes = int(found[2]) * (60 if found[3] == "hour" else 1)
-            group, measure = "machine_id", "SUM(downtime_min) AS downtime_min"
-            having = f" HAVING SUM(downtime_min) {'>' if found[1] == 'more' else '<'} {minutes}"
-        if found := q.take(r"\b(?:the )?(most|highest|fewest|least|lowest)\b"):
-            order = " ORDER BY 2 DESC NULLS LAST, 1 LIMIT 1" if found[1] in ("most", "highest") \
-                else " ORDER BY 2 ASC NULLS LAST, 1 LIMIT 1"
-            group = "machine_id"
-    named = _named(q)
-    where += named
-    if select is None:
-        if measure is None:
-            word, measure = next(((w, m) for w, m in MEASURES if w in q.left), (None, None))
-            if measure is None:
-                raise ValueError("no_measure")
-            q.take(rf"\b{word}\w*")
-        for word, column in GROUPS:
-            if re.search(rf"\b{word}s?\b", q.left):
-                group = group or ("machine_type" if named and column == "machine_id" else column)
-                q.take(rf"\b(?:by |per )?{word}s?\b")
-        select = measure if group is None else f"{group}, {measure}"
-    if q.unknown():
-        raise ValueError(f"not_understood: {' '.join(q.unknown())}")
-    condition = f" WHERE {' AND '.join(where)}" if where else ""
-    grouping = f" GROUP BY 1{having}{order or ' ORDER BY 1'}" if group else ""
-    return f"SELECT {select} FROM fct_readings{condition}{grouping}"
-
-
 def _label(column: Mapping[str, Any]) -> str:
     return column["column_name"].replace("_", " ")
 
@@ -283,8 +135,8 @@ def history_condense_model(spark: SparkSession, folder: str) -> DataFrame:
     return condensed_queries(messages(spark, folder))
 
 
-def sql_statements(msgs: DataFrame, fn: TextFn = sql_standin,
-                   rewrite: TextFn = rewrite_standin) -> DataFrame:
+def sql_statements(msgs: DataFrame, fn: TextFn, rewrite: TextFn = rewrite_standin) -> DataFrame:
+    """Each rewritten question with its history translated by ``fn``, such as a client of a text-to-SQL service."""
     hist = history_window(msgs, n=HISTORY_TURNS)
     rewritten = rewritten_questions(msgs, rewrite).select("conv_id", "turn", "question", "rewritten")
     prompts = prompt_column(rewritten.join(hist, ["conv_id", "turn"]), SQL_TEMPLATE,
@@ -294,9 +146,31 @@ def sql_statements(msgs: DataFrame, fn: TextFn = sql_standin,
     return out.withColumnRenamed("completion", "statement")
 
 
+def remembered_statements(msgs: DataFrame, replies: DataFrame, rewrite: TextFn = rewrite_standin) -> DataFrame:
+    """Each rewritten question with the newest SQL that the service gave for an equal one.
+
+    Questions are equal if they are after rewriting, whatever their case. Those that the
+    service never answered with SQL have the error ``never_answered``.
+    """
+    questions = rewritten_questions(msgs, rewrite).select("conv_id", "turn", "question", "rewritten", "error")
+    answers = reply_blocks_of_kind(replies, "sql").where("b.statement IS NOT NULL").groupBy(
+        "conv_id", (F.col("turn") - 1).alias("turn")).agg(
+        F.max(F.struct("received_at", "reply_id", -F.col("block_index"), "b.statement")).alias("answer"))
+    known = (questions.join(answers, ["conv_id", "turn"]).groupBy(F.lower("rewritten").alias("__asked"))
+             .agg(F.max("answer").alias("answer")))
+    found = questions.join(known, F.lower("rewritten") == F.col("__asked"), "left")
+    statement = F.col("answer.statement")
+    return found.select("conv_id", "turn", "question", "rewritten", statement.alias("statement"),
+                        F.coalesce("error", F.when(statement.isNull(), "never_answered")).alias("error"))
+
+
+def _statements(spark: SparkSession, folder: str) -> DataFrame:
+    return remembered_statements(messages(spark, folder), read_table(spark, folder, "service_replies"))
+
+
 def text_to_sql_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Each rewritten question with its history translated into one SQL statement."""
-    return sql_statements(messages(spark, folder))
+    """Each rewritten question translated into one SQL statement from what the service answered before."""
+    return _statements(spark, folder)
 
 
 def _profile_json(profiles: DataFrame) -> DataFrame:
@@ -328,7 +202,7 @@ def chart_advice_model(spark: SparkSession, folder: str) -> DataFrame:
     """Chart type, axes and insights for every result of the translated questions."""
     # Used twice (statement texts, then results), so the translation runs once.
     checkpoint_root(spark)
-    stmts = sql_statements(messages(spark, folder)).checkpoint()
+    stmts = _statements(spark, folder).checkpoint()
     _, ok = _run_statements(spark, folder, stmts)
     profiles = result_profiles(ok)
     if profiles is None:
@@ -340,10 +214,9 @@ def chart_advice_model(spark: SparkSession, folder: str) -> DataFrame:
 def question_answer_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Every user question answered end to end: intent, rewrite, SQL, outcome,
     result size and chart advice."""
-    msgs = messages(spark, folder)
     # Used twice (statement texts, then the answer rows), so the translation runs once.
     checkpoint_root(spark)
-    stmts = sql_statements(msgs).checkpoint()
+    stmts = _statements(spark, folder).checkpoint()
     outcomes, ok = _run_statements(spark, folder, stmts)
     profiles = result_profiles(ok)
     intents = question_intent_classify(spark, folder).select("conv_id", "turn", "intent")

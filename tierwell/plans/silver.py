@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierwell.operators.checks import foreign_key_check, primary_key_check
-from tierwell.operators.latest import as_list
 from tierwell.plans.bronze import (
     RAW_KEYS,
     TIEBREAK,
