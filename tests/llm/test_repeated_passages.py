@@ -53,6 +53,14 @@ def test_odd_rows(spark):
     assert r.cut_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_short_patterns_that_run_on(spark):
+    check(spark, ["-" * 1_100_000 + "end", "-" * 200, "=" * 200, "=" * 199, "+" * 201, "a" + "- " * 2000 + "b", "ab-=cd_" * 900 + "x" * 250,
+                  "+-" * 101, ("0123456789" * 17 + "\n") * 30])
+    data = b"-" * 3_000_000
+    known = r._surroundings(data, np.full(1 << 25, 255, np.uint8), 200)
+    assert sum(len(part) for _, _, part, _ in known) < 1000
+
+
 def test_stored_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text").collect()
     expected = {d.doc_id: (*e[:3], hashlib.sha256(e[3]).hexdigest()) for d, e in zip(docs, brute([d.text for d in docs]))}

@@ -25,6 +25,7 @@ LENGTH = 200
 GRAM = 32
 SHARD_BYTES = 4 << 20
 ARRAY_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -182,12 +183,40 @@ def repeated_starts(text: np.ndarray, left: np.ndarray, length: int = LENGTH) ->
     return found
 
 
-def _surroundings(data: bytes, packed: np.ndarray, length: int) -> Iterator[tuple[int, int, bytes]]:
-    """(hash, start, bytes) of the strings that have a suspected anchor."""
-    hashes, first, end = anchors(data, length)
-    hit = knows(packed, hashes)
-    for key, a, b in zip(hashes[hit].view(np.int64).tolist(), first[hit].tolist(), end[hit].tolist()):
-        yield key, a, data[a:b + length - 1]
+def _blocks(data: bytes, length: int) -> Iterator[tuple[int, bytes]]:
+    """(offset, bytes) of parts of a text that together have each string of ``length`` bytes once."""
+    for offset in range(0, max(0, len(data) - length + 1), BLOCK_BYTES):
+        yield offset, data[offset:offset + BLOCK_BYTES + length - 1]
+
+
+def _anchor_hashes(data: bytes, length: int) -> np.ndarray:
+    """The hash of each anchor of a text; of many equal ones in a row two are left."""
+    found = [np.zeros(0, np.uint64)]
+    for _, block in _blocks(data, length):
+        hashes, _, _ = anchors(block, length)
+        again = hashes[1:] == hashes[:-1]
+        found.append(hashes[np.concatenate([[True] * min(2, len(hashes)), ~(again[1:] & again[:-1])])])
+    return np.concatenate(found)
+
+
+def _surroundings(data: bytes, packed: np.ndarray, length: int) -> Iterator[tuple[int, int, bytes, int]]:
+    """(hash, start, bytes, reach) of the strings that have a suspected anchor.
+
+    Where a short pattern runs on, as in a line of dashes, the same surroundings follow
+    each other. They are given once, with how far behind ``start`` the last ones start.
+    """
+    for offset, block in _blocks(data, length):
+        hashes, first, end = anchors(block, length)
+        hit = knows(packed, hashes)
+        held, start, part, last, until = None, 0, b"", 0, 0
+        for key, a, b in zip(hashes[hit].view(np.int64).tolist(), first[hit].tolist(), end[hit].tolist()):
+            if key != held or a != until or block[a:b + length - 1] != part:
+                if held is not None:
+                    yield held, offset + start, part, last - start
+                held, start, part = key, a, block[a:b + length - 1]
+            last, until = a, b
+        if held is not None:
+            yield held, offset + start, part, last - start
 
 
 def repeats(found: DataFrame, length: int = LENGTH, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -250,33 +279,35 @@ def cut_repeats(docs: DataFrame, text: str = "text", length: int = LENGTH) -> Da
 
     docs = without(docs, ["kept", "n_bytes", "n_removed", "n_spans", "__key", "__runs"])
     spark = docs.sparkSession
-    packed = spark.sparkContext.broadcast(twice_seen(docs, text, lambda t: anchors((t or "").encode(), length)[0]))
+    packed = spark.sparkContext.broadcast(twice_seen(docs, text, lambda t: _anchor_hashes((t or "").encode(), length)))
 
-    kinds = {"key": "long", "start": "int", "anchor": "long", "place": "long", "bytes": "binary"}
+    kinds = {"key": "long", "start": "int", "anchor": "long", "place": "long", "bytes": "binary", "reach": "int"}
 
     def places(*wanted: str) -> DataFrame:
         """The surroundings of suspected anchors in all texts, with the ``wanted`` columns."""
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             signed = lambda x: pa.array(np.array(x, np.uint64).view(np.int64))
             for batch in slices(batches, text, 1 << 20):
-                rows = [(xxhash.xxh64_intdigest(data, 42), start, anchor, xxhash.xxh3_64_intdigest(part), part)
+                rows = [(key, start, anchor, xxhash.xxh3_64_intdigest(part), part, reach)
                         for data in ((t or "").encode() for t in batch.column(0).to_pylist())
-                        for anchor, start, part in _surroundings(data, packed.value, length)]
+                        for key in (xxhash.xxh64_intdigest(data, 42),)
+                        for anchor, start, part, reach in _surroundings(data, packed.value, length)]
                 if rows:
                     found = dict(zip(kinds, zip(*rows)))
                     yield pa.RecordBatch.from_arrays(
                         [signed(found[c]) if c in ("key", "place") else
-                         pa.array(found[c], {"start": pa.int32(), "anchor": pa.int64(), "bytes": pa.binary()}[c])
+                         pa.array(found[c], {"start": pa.int32(), "anchor": pa.int64(), "bytes": pa.binary(), "reach": pa.int32()}[c])
                          for c in wanted], names=list(wanted))
 
         return docs.select(text).mapInArrow(run, ", ".join(f"{c} {kinds[c]}" for c in wanted))
 
-    distinct = places("anchor", "place", "bytes").groupBy("anchor", "place").agg(
-        F.count("*").alias("n"), F.first("bytes").alias("bytes"))
+    distinct = places("anchor", "place", "bytes", "reach").groupBy("anchor", "place").agg(
+        F.sum(F.when(F.col("reach") > 0, 2).otherwise(1)).alias("n"), F.first("bytes").alias("bytes"))
     runs = stored(spark, repeats(stored(spark, distinct, "surroundings"), length), "repeats")
-    where = places("key", "start", "place").distinct()  # copies of a text share their places
+    where = places("key", "start", "place", "reach").distinct()  # copies of a text share their places
+    # Surroundings that follow each other repeat as a whole, so they are one run up to the end of the last.
     spans = where.join(runs, "place").select("key", F.transform("runs", lambda r: F.struct(
-        (r["start"] + F.col("start")).alias("start"), (r["end"] + F.col("start")).alias("end"))).alias("runs"))
+        (r["start"] + F.col("start")).alias("start"), (r["end"] + F.col("start") + F.col("reach")).alias("end"))).alias("runs"))
     spans = spans.groupBy("key").agg(F.flatten(F.collect_list("runs")).alias("__runs")).withColumnRenamed("key", "__key")
     joined = docs.withColumn("__key", F.xxhash64(text)).join(spans, "__key", "left").select(
         *(f"`{c}`" for c in docs.columns), "__runs")
