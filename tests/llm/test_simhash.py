@@ -46,9 +46,10 @@ def signed(x):
     return x - (1 << 64) if x >> 63 else x
 
 
-@pytest.mark.parametrize("bucket", [1, 8, 1000])
-def test_links_join_the_same_fingerprints_as_all_pairs(spark, bucket):
+@pytest.mark.parametrize("bucket, bits", [(1, 2), (8, 2), (1000, 2), (1, 1), (1000, 1), (1, 3), (8, 3)])
+def test_links_join_the_same_fingerprints_as_all_pairs(spark, bucket, bits):
     rng = random.Random(11)
+    close = lambda a, b: (a ^ b).bit_count() <= bits
     points = set()
     for _ in range(12):
         x = rng.getrandbits(64)
@@ -57,7 +58,7 @@ def test_links_join_the_same_fingerprints_as_all_pairs(spark, bucket):
             for _ in range(rng.choice([1, 1, 2, 3])):
                 x ^= 1 << rng.randrange(64)
     points = sorted(points)
-    edges = simhash.links(spark.createDataFrame([(signed(p),) for p in points], "fp long"), bucket=bucket)
+    edges = simhash.links(spark.createDataFrame([(signed(p),) for p in points], "fp long"), bits, bucket=bucket)
     pairs = [(r.a & (1 << 64) - 1, r.b & (1 << 64) - 1) for r in edges.collect()]
     assert all(close(a, b) for a, b in pairs)
     roots = {r.node: r.root for r in components.component_roots(edges).collect()}
@@ -94,6 +95,13 @@ def test_odd_rows(spark):
     assert simhash.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    texts = [" ".join(f"{word}{i}" for i in range(60)) for word in ("red", "green", "blue")]
+    rows = [(5, texts[0]), (5, texts[1]), (5, texts[0]), (6, texts[1]), (4, texts[2]), (5, texts[2]), (7, None), (7, None)]
+    left = simhash.keep_first_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=repr) == sorted([(5, texts[0]), (5, texts[1]), (4, texts[2]), (7, None)], key=repr)
+
+
 def test_stored_documents(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text").collect()
     points = [(r.doc_id, plain_fingerprint(r.text)) for r in docs]

@@ -105,20 +105,21 @@ def links(distinct: DataFrame, max_bits: int = MAX_BITS, segments: int = SEGMENT
 def _through_midpoints(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Links of fingerprints within ``max_bits`` without comparing pairs.
 
-    Two fingerprints are at most two bits apart if both are at most one bit from a
-    common point. Each goes to all such points; a point has no more than 65
-    fingerprints around it, and all of them belong together. Distances over two
-    bits take as many steps to the points as half the distance.
+    Two fingerprints are that close if some point lies within half the distance,
+    rounded down, of one and rounded up of the other. Each goes to all points within the
+    latter. A point has few fingerprints around it, and one within the former is linked
+    to all of them.
     """
-    if max_bits % 2:
-        raise ValueError("crowded buckets need an even number of bits")
-    points = distinct.select("fp", F.col("fp").alias("point"))
+    points = distinct.select("fp", F.col("fp").alias("point"), F.lit(0).alias("steps"))
     flips = F.array(F.lit(0), *(F.lit(-(1 << 63) if bit == 63 else 1 << bit) for bit in range(64)))
-    for _ in range(max_bits // 2):
+    for _ in range((max_bits + 1) // 2):
         points = (points.withColumn("flip", F.explode(flips))
-                  .select("fp", F.col("point").bitwiseXOR(F.col("flip")).alias("point")).distinct())
-    around = points.groupBy("point").agg(F.sort_array(F.collect_set("fp")).alias("fps")).where(F.size("fps") > 1)
-    return around.select(F.col("fps")[0].alias("a"), F.explode(F.slice("fps", 2, 1 << 30)).alias("b"))
+                  .select("fp", F.col("point").bitwiseXOR(F.col("flip")).alias("point"),
+                          (F.col("steps") + (F.col("flip") != 0).cast("int")).alias("steps"))
+                  .groupBy("fp", "point").agg(F.min("steps").alias("steps")))
+    around = points.groupBy("point").agg(F.min(F.when(F.col("steps") <= max_bits // 2, F.col("fp"))).alias("a"),
+                                         F.collect_list("fp").alias("fps")).where("a IS NOT NULL AND size(fps) > 1")
+    return around.select("a", F.explode("fps").alias("b")).where("a != b")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
@@ -145,13 +146,16 @@ def keep_first_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
                       max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest id of each group of near duplicates, with all its columns.
 
-    Of rows with the same id one stays. Rows without an id can't be told from
-    each other by it and all stay.
+    Of rows with the same id and text one stays. Different texts with the same id are
+    different documents; if they are near duplicates, the one with the smallest hash
+    stays. Rows without an id can't be told from each other by it and all stay.
     """
-    first = (near_duplicates(docs, doc_id, text, shingle, max_bits).where(F.col(doc_id) == F.col("component_id"))
-             .select(doc_id).distinct())
-    return (docs.join(first, doc_id, "left_semi").dropDuplicates([doc_id])
-            .unionByName(docs.where(F.col(doc_id).isNull())))
+    docs = docs.withColumn("__hash", F.xxhash64(text))
+    own = F.when(F.col(doc_id).isNotNull(), F.struct(F.col(doc_id).alias("id"), F.col("__hash").alias("hash")))
+    first = (near_duplicates(docs.select(own.alias("own"), text), "own", text, shingle, max_bits)
+             .where("own = component_id").select(F.col("own.id").alias(doc_id), F.col("own.hash").alias("__hash")).distinct())
+    return (docs.join(first, [doc_id, "__hash"], "left_semi").dropDuplicates([doc_id, "__hash"])
+            .unionByName(docs.where(F.col(doc_id).isNull())).drop("__hash"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
