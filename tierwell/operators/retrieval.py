@@ -4,8 +4,9 @@ similarity of supplied embeddings, and an approximate cosine search.
 Every search ranks by score and breaks ties by the smaller chunk id, and can
 restrict each request to chunks of its own category.
 
-* **BM25** is an inverted-index join: chunk postings ``(token, chunk, f)`` joined
-  with the requests' distinct tokens, summed per (request, chunk).
+* **BM25** weighs chunk postings ``(token, chunk, f)`` in Spark. Blocks of chunks then meet
+  blocks of requests, and each pair of blocks keeps only its top k per request, so that
+  request × chunk pairs are never rows.
 * **Exact cosine** never materialises request × chunk pairs as rows: the
   request vectors are broadcast (their size is checked; larger request sets are
   searched in blocks that each fit), and every chunk partition keeps only its
@@ -24,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,6 +41,16 @@ MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 # Largest request × chunk score matrix held at once inside a task.
 MATRIX_CELLS = 16 * 1024 * 1024
 
+# Chunks and requests that one task scores by text at a time, at most (about).
+CHUNK_BLOCK = 16_384
+REQUEST_BLOCK = 65_536
+
+# Request × chunk scores by text held at once inside a task.
+TEXT_CELLS = 2 * 1024 * 1024
+
+# Tokens that more than one in so many chunks holds are scored by a matrix product, the others by their postings.
+COMMON = 16
+
 HITS_SCHEMA = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("chunk_id", T.LongType()),
@@ -69,6 +81,73 @@ def rank_hits(hits: DataFrame, k: int, decimals: int) -> DataFrame:
     return hits.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The row number and value of every list entry."""
+    lists = lists.combine_chunks()
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False)), lists.flatten().to_numpy()
+
+
+def _best_by_text(k: int, decimals: int):
+    """An applyInArrow body: the top ``k`` of a block of chunks for each of a block of requests."""
+
+    def top(scores: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        # Columns are in the order of chunk ids, and argmax takes the first of equal scores.
+        order = np.rint(scores * 10.0 ** decimals)
+        order[scores <= 0] = -1
+        rows = np.arange(len(scores))
+        for _ in range(min(k, scores.shape[1])):
+            best = order.argmax(axis=1)
+            hit = order[rows, best] >= 0
+            if not hit.any():
+                return
+            yield rows[hit], best[hit]
+            order[rows, best] = -1
+
+    def run(chunks: pa.Table, requests: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        if chunks.num_rows and requests.num_rows:
+            chunks = chunks.sort_by("chunk_id")
+            c_cat, r_cat = (np.array(t["category"].to_pylist(), dtype=object) for t in (chunks, requests))
+            (c_row, c_tok), (r_row, r_tok) = _flat(chunks["tokens"]), _flat(requests["tokens"])
+            weight = _flat(chunks["weights"])[1]
+            for cat in set(r_cat):
+                # Tokens, chunks and requests of this category, each numbered from 0.
+                cols = np.arange(len(c_cat)) if cat is None else np.flatnonzero(c_cat == cat)
+                reqs = np.flatnonzero(np.equal(r_cat, cat))
+                if not len(cols):
+                    continue
+                asked = np.isin(r_row, reqs)
+                tokens, q_tok = np.unique(r_tok[asked], return_inverse=True)
+                q_row = np.searchsorted(reqs, r_row[asked])
+                kept = np.isin(c_tok, tokens) & np.isin(c_row, cols)
+                p_tok, p_col, p_w = np.searchsorted(tokens, c_tok[kept]), np.searchsorted(cols, c_row[kept]), weight[kept]
+                common = np.bincount(p_tok, minlength=len(tokens)) * COMMON > len(cols)
+                place = np.cumsum(common) - 1
+                matrix = np.zeros((int(common.sum()), len(cols)))
+                np.add.at(matrix, (place[p_tok[common[p_tok]]], p_col[common[p_tok]]), p_w[common[p_tok]])
+                by_token = np.argsort(p_tok, kind="stable")
+                starts = np.searchsorted(p_tok[by_token], np.arange(len(tokens) + 1))
+                p_col, p_w = p_col[by_token], p_w[by_token]
+                by_row = np.argsort(q_row, kind="stable")
+                q_row, q_tok = q_row[by_row], q_tok[by_row]
+                step = max(1, TEXT_CELLS // max(len(cols), len(matrix)))
+                for lo in range(0, len(reqs), step):
+                    n = min(step, len(reqs) - lo)
+                    part = slice(*np.searchsorted(q_row, [lo, lo + n]))
+                    rows, toks = q_row[part] - lo, q_tok[part]
+                    wanted = np.zeros((n, len(matrix)))
+                    np.add.at(wanted, (rows[common[toks]], place[toks[common[toks]]]), 1.0)
+                    scores = wanted @ matrix
+                    for i, t in zip(rows[~common[toks]], toks[~common[toks]]):
+                        held = slice(starts[t], starts[t + 1])
+                        np.add.at(scores[i], p_col[held], p_w[held])
+                    found += [(reqs[lo + r], cols[c], scores[r, c]) for r, c in top(scores)]
+        r, c, score = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"request": requests["request"].take(pa.array(r)), "chunk_id": chunks["chunk_id"].take(pa.array(c)),
+                         "score": score})
+    return run
+
+
 def bm25_search(chunks: DataFrame, requests: DataFrame, k: int = 3, k1: float = 1.2,
                 b: float = 0.75, decimals: int = 9) -> DataFrame:
     """Top ``k`` chunks per request by BM25.
@@ -79,15 +158,17 @@ def bm25_search(chunks: DataFrame, requests: DataFrame, k: int = 3, k1: float =
     count.
 
     Texts are split once, and only postings of tokens that some request holds are
-    kept and stored. They carry what the score and the category filter need, so the
-    join gives scored rows of fixed size, and paths are looked up for the winners alone.
-    As both sides of that join are stored, adaptive execution can split a common word.
+    kept and stored. Every block of chunks is scored against every block of requests in
+    a task of its own; what is shuffled grows with the chunks and requests, not with their
+    pairs. Paths are looked up for the winners alone.
     """
-    folder = run_folder(chunks.sparkSession, "bm25")
+    ship_code()
+    spark = chunks.sparkSession
+    folder = run_folder(spark, "bm25")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
-        return chunks.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
     toks = stored(chunks.select("chunk_id", F.col("category").alias("__ccat"), tokenize(F.col("chunk")).alias("__t"))
                   .withColumn("__len", F.size("__t")), "tokens")
@@ -102,12 +183,27 @@ def bm25_search(chunks: DataFrame, requests: DataFrame, k: int = 3, k1: float =
     idf = F.log(F.lit(1.0) + (F.lit(float(n_chunks)) - F.col("__n") + 0.5) / (F.col("__n") + 0.5))
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("__len") / F.lit(avglen or 1.0))
     term = F.col("__idf") * F.col("__f") * F.lit(k1 + 1.0) / (F.col("__f") + norm)
-    wanted = stored(q.join(doc_freq.select("token", idf.alias("__idf")), "token"), "wanted")
-    hits = (postings.join(wanted, "token")
-            .filter(F.col("__qcat").isNull() | (F.col("__qcat") == F.col("__ccat")))
-            .groupBy("request_id", "chunk_id").agg(F.sum(term).alias("score"))
-            .filter(F.col("score") > 0))
-    return (rank_hits(hits, k, decimals).join(chunks.select("chunk_id", "relative_path"), "chunk_id")
+    # Tokens and requests get numbers, which are smaller than their texts.
+    known = stored(doc_freq.select("token", idf.alias("__idf"), F.monotonically_increasing_id().alias("__token")), "known")
+    asked = stored(q.join(known, "token").groupBy("request_id", F.col("__qcat").alias("category"))
+                   .agg(F.collect_list("__token").alias("tokens"))
+                   .withColumn("request", F.monotonically_increasing_id()), "asked")
+    weighed = (postings.join(known, "token").groupBy("chunk_id", F.col("__ccat").alias("category"))
+               .agg(F.collect_list(F.struct("__token", term.alias("w"))).alias("__p"))
+               .select("chunk_id", "category", F.col("__p.__token").alias("tokens"), F.col("__p.w").alias("weights")))
+    # Small tables are split further, so that every core has a block.
+    chunk_blocks = max(math.ceil(n_chunks / CHUNK_BLOCK), min(2 * spark.sparkContext.defaultParallelism, math.ceil(n_chunks / 512)), 1)
+    request_blocks = max(1, math.ceil(asked.count() / REQUEST_BLOCK))
+    block = lambda column, blocks: F.pmod(F.xxhash64(column), F.lit(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = weighed.select("*", block("chunk_id", chunk_blocks).alias("__c"), every(request_blocks).alias("__r"))
+    right = (asked.select("request", "category", "tokens", block("request", request_blocks).alias("__r"),
+                          every(chunk_blocks).alias("__c")))
+    chunk_type = chunks.schema["chunk_id"].dataType.simpleString()
+    hits = (left.groupBy("__c", "__r").cogroup(right.groupBy("__c", "__r"))
+            .applyInArrow(_best_by_text(k, decimals), f"request bigint, chunk_id {chunk_type}, score double"))
+    best = rank_hits(hits.withColumnRenamed("request", "request_id"), k, decimals).withColumnRenamed("request_id", "request")
+    return (best.join(asked.select("request", "request_id"), "request").join(chunks.select("chunk_id", "relative_path"), "chunk_id")
             .select(*RANKED_COLUMNS))
 
 
