@@ -39,7 +39,7 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 # Largest request × chunk score matrix held at once inside a task.
-MATRIX_CELLS = 16 * 1024 * 1024
+MATRIX_CELLS = 1024 * 1024
 
 # Chunks and requests that one task scores by text at a time, at most (about).
 CHUNK_BLOCK = 16_384
