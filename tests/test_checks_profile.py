@@ -78,3 +78,16 @@ def test_old_versions_are_removed_but_not_those_of_others(spark, tmp_path):
         later.remove_old_versions("bronze", "t")
     assert sorted(p.name for p in (tmp_path / "bronze" / "t").iterdir()) == ["v000001", "v000004", "v000005"]
     assert later.read("bronze", "t").count() == 5
+
+
+def test_rejected_rows_are_shuffled_once(spark):
+    from tierwell.plans.quality import rejected_rows
+    raw = spark.createDataFrame(
+        [(1, "kept", 2, 1), (1, "kept", 2, 1), (1, "kept", 2, 1), (1, "a", 2, 1), (1, "z", 1, 9), (2, None, 1, 1), (2, None, 1, 1),
+         (None, "x", 1, 1), (None, "x", None, 1), (3, "y", None, 1), (3, "y", None, 1)], "id int, value string, date_inserted int, batch_no int")
+    found = rejected_rows(raw, "id")
+    assert sorted((r.reason, r.id, r.value) for r in found.collect() if r.id) == [
+        ("null_version", 3, "y"), ("null_version", 3, "y"), ("repeat", 1, "kept"), ("repeat", 1, "kept"), ("repeat", 2, None),
+        ("superseded", 1, "z"), ("tie_lost", 1, "a")]
+    assert found.where("reason = 'null_key'").count() == 2 and found.count() == 9
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

@@ -7,15 +7,15 @@ arrive, and what the catalog says each table looks like.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwell.functions.text import strip_ws
 from tierwell.operators.checks import foreign_key_check, primary_key_check
-from tierwell.operators.latest import max_version_per_key
+from tierwell.operators.latest import keyed_rows, max_version_per_key, order_columns
 from tierwell.operators.profile import approx_distinct
 from tierwell.operators.relational import grouped_listagg, predicate_filter
-from tierwell.plans.bronze import BATCH_COL, RAW_KEYS, SECOND_DELIVERY_BATCH, VERSION_COL, snapshot
+from tierwell.plans.bronze import BATCH_COL, RAW_KEYS, SECOND_DELIVERY_BATCH, TIEBREAK, VERSION_COL
 from tierwell.session import run_folder
 from tierwell.sources.tables import Warehouse, read_table, typed_load
 
@@ -105,30 +105,21 @@ def raw_late_rows(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_rows(raw: DataFrame, key: str, version_col: str = VERSION_COL) -> DataFrame:
     """Every raw row the bronze snapshot does not keep, with its reason.
 
-    Rows are reduced to (distinct row, multiplicity) and joined with the kept
-    row of their key; each distinct row then expands back to its rejected
-    copies, so the result plus the snapshot is the raw table as a multiset.
+    The versions of a key are ranked in the order the snapshot picks by, which keeps the
+    first, so the result plus the snapshot is the raw table as a multiset. Each row is
+    shuffled once; rows that can't be loaded are not shuffled at all.
     """
-    kept = snapshot(raw, key, version_col)
-    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("__n"))
     k, v = F.col(key), F.col(version_col)
-    kept_cols = [c for c in raw.columns if c != key]
-    kept_side = kept.select(key, *[F.col(c).alias(f"__k_{c}") for c in kept_cols])
-    j = per_row.join(kept_side, on=key, how="left")
-    same = F.lit(True)
-    for c in kept_cols:
-        same = same & F.col(c).eqNullSafe(F.col(f"__k_{c}"))
-    reason = (F.when(k.isNull(), "null_key")
-              .when(v.isNull(), "null_version")
-              .when(same, "repeat")
-              .when(v == F.col(f"__k_{version_col}"), "tie_lost")
+    unloadable = (raw.where(k.isNull() | v.isNull())
+                  .select(*raw.columns, F.when(k.isNull(), "null_key").otherwise("null_version").alias("reason")))
+    order = order_columns(raw, [key], version_col, TIEBREAK)
+    best_first = Window.partitionBy(key).orderBy(*(F.col(c).desc() for c in order))
+    kept = F.first(F.struct(*order)).over(best_first)
+    ranked = keyed_rows(raw, [key], version_col).select(*raw.columns, F.row_number().over(best_first).alias("__rank"), kept.alias("__kept"))
+    reason = (F.when(F.struct(*order) == F.col("__kept"), "repeat")
+              .when(v == F.col(f"__kept.{version_col}"), "tie_lost")
               .otherwise("superseded"))
-    copies = F.when(k.isNotNull() & v.isNotNull() & same, F.col("__n") - 1).otherwise(F.col("__n"))
-    out = (j.select(*raw.columns, reason.alias("reason"), copies.alias("__copies"))
-           .filter(F.col("__copies") > 0)
-           .withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
-           .drop("__i", "__copies"))
-    return out
+    return ranked.where("__rank > 1").select(*raw.columns, reason.alias("reason")).unionByName(unloadable)
 
 
 def bronze_sales_rejects(spark: SparkSession, folder: str) -> DataFrame:
