@@ -144,3 +144,43 @@ def test_composite_control_key(spark, tmp_path):
                                     "table_name string, primary_key string, table_creation string")
     assert [r.rows_written for r in raw_to_bronze({"raw_pair": raw}, control, wh, tiebreak=()).collect()] == [2]
     assert sorted(tuple(r) for r in wh.read("bronze", "raw_pair").collect()) == [(1, "x", 2), (1, "y", 1)]
+
+
+def test_large_delivery_of_new_rows_leaves_the_target_unshuffled(spark, monkeypatch):
+    from tierwell.plans import bronze, incremental, silver
+    from tierwell.session import run_folder
+    from tierwell.sources.tables import Warehouse
+    wh = Warehouse(spark, run_folder(spark, "large_delivery_test"))
+    plans, write = [], wh.write
+
+    def noted(df, layer, table, **options):
+        if layer in ("bronze", "silver"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, layer, table, **options)
+
+    monkeypatch.setattr(wh, "write", noted)
+    rows = lambda first, last, v: spark.range(first, last).selectExpr("cast(id as int) k", f"{v} v", f"'v{v}' val")
+    specs = silver.read_mapping(spark.createDataFrame([("c", "fct_c", "k", "TRUE", None), ("c", "fct_c", "val", "FALSE", None)],
+                                                      "source_table string, target_table string, column_name string, "
+                                                      "is_primary_key string, transformation string"))
+    merges = {"a": lambda df: bronze.upsert_table(wh, "bronze", "a", df, "k", tiebreak=()),
+              "b": lambda df: bronze.upsert_table(wh, "bronze", "b", df, "k", newer_col="v", tiebreak=()),
+              "c": lambda df: incremental.deliver(wh, "c", df, ["k"], specs, "v", ()),
+              "d": lambda df: incremental.merge_with_flags(wh, "d", df, "k")}
+    monkeypatch.setattr(incremental, "VERSION_COL", "v")
+    for merge in merges.values():
+        merge(rows(0, 60_000, 1))
+    plans.clear()
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        for merge in merges.values():
+            merge(rows(59_990, 120_000, 2))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
+    # Only the few rows found by a broadcast may be joined by a shuffle.
+    assert len(plans) == 5
+    assert not [line for p in plans for line in p.splitlines() if "SortMergeJoin" in line and ("LeftAnti" in line or "LeftSemi" in line)]
+    for table in merges:
+        assert wh.read("bronze", table).groupBy("v").count().orderBy("v").collect() == [(1, 59_990), (2, 60_010)], table
+    assert wh.read("silver", "fct_c").where("val = 'v2'").count() == 60_010
