@@ -87,6 +87,18 @@ def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False)), lists.flatten().to_numpy()
 
 
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A mapInArrow body: how often each chunk has each of its ``tokens``."""
+    for batch in batches:
+        row, words = np.arange(batch.num_rows), batch["tokens"].flatten().dictionary_encode()
+        row = np.repeat(row, batch["tokens"].value_lengths().to_numpy(zero_copy_only=False))
+        found, f = np.unique(row * len(words.dictionary) + words.indices.to_numpy(), return_counts=True)
+        row, word = np.divmod(found, max(1, len(words.dictionary)))
+        held = batch.select(["chunk_id", "__ccat", "__len"]).take(pa.array(row))
+        yield pa.RecordBatch.from_arrays([*held.columns, words.dictionary.take(pa.array(word)), pa.array(f)],
+                                         [*held.schema.names, "token", "__f"])
+
+
 def _best_by_text(k: int, decimals: int):
     """An applyInArrow body: the top ``k`` of a block of chunks for each of a block of requests."""
 
@@ -103,13 +115,17 @@ def _best_by_text(k: int, decimals: int):
             yield rows[hit], best[hit]
             order[rows, best] = -1
 
-    def run(chunks: pa.Table, requests: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if chunks.num_rows and requests.num_rows:
-            chunks = chunks.sort_by("chunk_id")
-            c_cat, r_cat = (np.array(t["category"].to_pylist(), dtype=object) for t in (chunks, requests))
-            (c_row, c_tok), (r_row, r_tok) = _flat(chunks["tokens"]), _flat(requests["tokens"])
-            weight = _flat(chunks["weights"])[1]
+    def run(postings: pa.Table, requests: pa.Table) -> pa.Table:
+        found, ids = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], postings["chunk_id"]
+        if postings.num_rows and requests.num_rows:
+            # Postings in the order of chunk ids, so that chunks are numbered in it too.
+            postings = postings.sort_by("chunk_id")
+            held = postings["chunk_id"].combine_chunks().dictionary_encode("encode")
+            ids, c_row = held.dictionary, held.indices.to_numpy()
+            c_tok, weight = postings["__token"].to_numpy(), postings["weight"].to_numpy()
+            c_cat = postings["category"].take(pa.array(np.unique(c_row, return_index=True)[1]))
+            c_cat, r_cat = (np.array(c.to_pylist(), dtype=object) for c in (c_cat, requests["category"]))
+            r_row, r_tok = _flat(requests["tokens"])
             for cat in set(r_cat):
                 # Tokens, chunks and requests of this category, each numbered from 0.
                 cols = np.arange(len(c_cat)) if cat is None else np.flatnonzero(c_cat == cat)
@@ -143,7 +159,7 @@ def _best_by_text(k: int, decimals: int):
                         np.add.at(scores[i], p_col[held], p_w[held])
                     found += [(reqs[lo + r], cols[c], scores[r, c]) for r, c in top(scores)]
         r, c, score = (np.concatenate(x) for x in zip(*found))
-        return pa.table({"request": requests["request"].take(pa.array(r)), "chunk_id": chunks["chunk_id"].take(pa.array(c)),
+        return pa.table({"request": requests["request"].take(pa.array(r)), "chunk_id": ids.take(pa.array(c)),
                          "score": score})
     return run
 
@@ -158,7 +174,7 @@ def bm25_search(chunks: DataFrame, requests: DataFrame, k: int = 3, k1: float =
     count.
 
     Texts are split once, and only postings of tokens that some request holds are
-    kept and stored. Every block of chunks is scored against every block of requests in
+    shuffled and stored. Every block of chunks is scored against every block of requests in
     a task of its own; what is shuffled grows with the chunks and requests, not with their
     pairs. Paths are looked up for the winners alone.
     """
@@ -170,15 +186,21 @@ def bm25_search(chunks: DataFrame, requests: DataFrame, k: int = 3, k1: float =
         df.write.parquet(f"{folder}/{name}")
         return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
 
-    toks = stored(chunks.select("chunk_id", F.col("category").alias("__ccat"), tokenize(F.col("chunk")).alias("__t"))
-                  .withColumn("__len", F.size("__t")), "tokens")
-    stats = toks.agg(F.count(F.lit(1)).alias("n"), F.avg("__len").alias("avg")).first()
-    n_chunks, avglen = int(stats["n"]), float(stats["avg"] or 0.0)
     q = (requests.select("request_id", F.col("category").alias("__qcat"),
                          F.explode(F.array_distinct(tokenize(F.col("query_text")))).alias("token")))
-    postings = stored(toks.select("chunk_id", "__ccat", "__len", F.explode("__t").alias("token"))
-                      .join(q.select("token").distinct(), "token", "left_semi")
-                      .groupBy("chunk_id", "__ccat", "__len", "token").agg(F.count(F.lit(1)).alias("__f")), "postings")
+    chunk_type = chunks.schema["chunk_id"].dataType.simpleString()
+    # Every chunk has the empty token once, which no text gives: its postings hold the length of each chunk.
+    whole = F.col("token") == ""
+    wanted = stored(q.select("token").union(spark.createDataFrame([("",)], "token string")).distinct(), "wanted")
+    toks = (chunks.select("chunk_id", F.col("category").alias("__ccat"), tokenize(F.col("chunk")).alias("__t"))
+            .select("chunk_id", "__ccat", F.size("__t").alias("__len"),
+                    F.concat(F.coalesce("__t", F.array().cast("array<string>")), F.array(F.lit(""))).alias("tokens")))
+    # The stored tokens have a known size: unless they are many, they are broadcast and no chunk's text is shuffled.
+    counted = stored(toks.mapInArrow(_count_tokens, f"chunk_id {chunk_type}, __ccat string, __len int, token string, __f bigint")
+                     .join(wanted, "token", "left_semi"), "postings")
+    stats = counted.where(whole).agg(F.count(F.lit(1)).alias("n"), F.avg("__len").alias("avg")).first()
+    n_chunks, avglen = int(stats["n"]), float(stats["avg"] or 0.0)
+    postings = counted.where(~whole)
     doc_freq = postings.groupBy("token").agg(F.count(F.lit(1)).alias("__n"))
     idf = F.log(F.lit(1.0) + (F.lit(float(n_chunks)) - F.col("__n") + 0.5) / (F.col("__n") + 0.5))
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("__len") / F.lit(avglen or 1.0))
@@ -188,9 +210,7 @@ def bm25_search(chunks: DataFrame, requests: DataFrame, k: int = 3, k1: float =
     asked = stored(q.join(known, "token").groupBy("request_id", F.col("__qcat").alias("category"))
                    .agg(F.collect_list("__token").alias("tokens"))
                    .withColumn("request", F.monotonically_increasing_id()), "asked")
-    weighed = (postings.join(known, "token").groupBy("chunk_id", F.col("__ccat").alias("category"))
-               .agg(F.collect_list(F.struct("__token", term.alias("w"))).alias("__p"))
-               .select("chunk_id", "category", F.col("__p.__token").alias("tokens"), F.col("__p.w").alias("weights")))
+    weighed = postings.join(known, "token").select("chunk_id", F.col("__ccat").alias("category"), "__token", term.alias("weight"))
     # Small tables are split further, so that every core has a block.
     chunk_blocks = max(math.ceil(n_chunks / CHUNK_BLOCK), min(2 * spark.sparkContext.defaultParallelism, math.ceil(n_chunks / 512)), 1)
     request_blocks = max(1, math.ceil(asked.count() / REQUEST_BLOCK))
@@ -199,7 +219,6 @@ def bm25_search(chunks: DataFrame, requests: DataFrame, k: int = 3, k1: float =
     left = weighed.select("*", block("chunk_id", chunk_blocks).alias("__c"), every(request_blocks).alias("__r"))
     right = (asked.select("request", "category", "tokens", block("request", request_blocks).alias("__r"),
                           every(chunk_blocks).alias("__c")))
-    chunk_type = chunks.schema["chunk_id"].dataType.simpleString()
     hits = (left.groupBy("__c", "__r").cogroup(right.groupBy("__c", "__r"))
             .applyInArrow(_best_by_text(k, decimals), f"request bigint, chunk_id {chunk_type}, score double"))
     best = rank_hits(hits.withColumnRenamed("request", "request_id"), k, decimals).withColumnRenamed("request_id", "request")
