@@ -13,7 +13,7 @@ restrict each request to chunks of its own category.
   own top k per request in NumPy. The per-partition winners are then ranked.
 * **Approximate cosine** is an inverted-file search: chunks are clustered with
   k-means, each request probes its nearest clusters, and only chunks of those
-  clusters are scored, through an equi-join on the cluster id. How many clusters
+  clusters are scored, in NumPy beside the requests that probe them. How many clusters
   that takes is measured on some requests that are searched exactly. Requests that
   end up with fewer than min(k, candidates) chunks fall back to the exact path.
 """
@@ -312,15 +312,6 @@ def cosine_search(chunks: DataFrame, requests: DataFrame, k: int = 3, decimals:
     return spark.read.schema(RANKED_SCHEMA).parquet(*stored)
 
 
-def cosine_expr(a: Column, b: Column) -> Column:
-    """Cosine similarity of two float arrays as a Spark expression (double)."""
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
-                      F.lit(0.0), lambda acc, x: acc + x)
-    na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-    return dot / (na * nb)
-
-
 def unit_vector(c: Column) -> Column:
     norm = F.sqrt(F.aggregate(c, F.lit(0.0), lambda acc, y: acc + y.cast("double") * y.cast("double")))
     return F.transform(c, lambda x: x.cast("double") / norm)
@@ -335,15 +326,29 @@ def _by_similarity(centers: np.ndarray, embeddings: np.ndarray) -> np.ndarray:
 
 def _nearest_clusters(centers: np.ndarray, probes: int):
     """A mapInPandas body: each request's ``probes`` most similar centroids."""
+    step = max(1, MATRIX_CELLS // len(centers))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            if pdf.empty:
-                continue
-            q = np.stack([np.asarray(e, dtype=np.float64) for e in pdf["embedding"]])
-            top = _by_similarity(centers, q)[:, :probes]
-            yield pd.DataFrame({"request_id": np.repeat(pdf["request_id"].to_numpy(), top.shape[1]),
-                                "cluster": top.reshape(-1).astype(np.int32)})
+            for lo in range(0, len(pdf), step):
+                part = pdf.iloc[lo:lo + step]
+                q = np.stack([np.asarray(e, dtype=np.float64) for e in part["embedding"]])
+                top = _by_similarity(centers, q)[:, :probes]
+                yield pd.DataFrame({"request_id": np.repeat(part["request_id"].to_numpy(), top.shape[1]),
+                                    "cluster": top.reshape(-1).astype(np.int32)})
+    return run
+
+
+def _best_in_cluster(k: int, decimals: int):
+    """An applyInArrow body: the top ``k`` of some chunks of a cluster for each request that probes it."""
+    schema = pa.schema([("request_id", pa.int64()), ("chunk_id", pa.int64()), ("relative_path", pa.string()), ("score", pa.float64())])
+
+    def run(requests: pa.Table, chunks: pa.Table) -> pa.Table:
+        if not (requests.num_rows and chunks.num_rows):
+            return schema.empty_table()
+        q_mat = np.array(requests["embedding"].to_pylist(), dtype=np.float64)
+        best = _top_k_per_request(requests["request_id"].to_numpy(), requests["category"].to_pylist(), q_mat, k, decimals)
+        return pa.Table.from_pandas(next(best(iter([chunks.to_pandas()]))), schema, preserve_index=False)
     return run
 
 
@@ -397,14 +402,19 @@ def approx_cosine_search(chunks: DataFrame, requests: DataFrame, k: int = 3,
     n_probes = probes or _needed_probes(cands, reqs, model, k, decimals)
     # The centroids (about sqrt of the chunk count) travel with the probe function.
     probed = reqs.select("request_id", "embedding").mapInPandas(
-        _nearest_clusters(centers, n_probes), "request_id bigint, cluster int")
-    pairs = (probed.join(assigned, "cluster")
-             .join(reqs.select("request_id", F.col("category").alias("__qcat"),
-                               F.col("embedding").alias("__qe")), "request_id")
-             .filter(F.col("__qcat").isNull() | (F.col("__qcat") == F.col("category")))
-             .select("request_id", "chunk_id", "relative_path",
-                     cosine_expr(F.col("__qe"), F.col("embedding")).alias("score")))
-    ranked = rank_hits(pairs, k, decimals).select(*RANKED_COLUMNS)
+        _nearest_clusters(centers, n_probes), "request_id bigint, cluster int").join(reqs, "request_id")
+    # Large clusters are searched in parts. Their sizes are those of the sample, scaled up.
+    sizes = model.summary.clusterSizes
+    parts = F.broadcast(spark.createDataFrame(
+        [(i, math.ceil(max(size, 1) * n_chunks / sum(sizes) / CHUNK_BLOCK)) for i, size in enumerate(sizes)], "cluster int, __parts int"))
+    left = probed.join(parts, "cluster").withColumn("__part", F.explode(F.sequence(F.lit(0), F.col("__parts") - 1))).drop("__parts")
+    right = assigned.join(parts, "cluster").withColumn("__part", F.pmod(F.xxhash64("chunk_id"), "__parts").cast("int")).drop("__parts")
+    hits = (left.groupBy("cluster", "__part").cogroup(right.groupBy("cluster", "__part"))
+            .applyInArrow(_best_in_cluster(k, decimals), HITS_SCHEMA))
+    # Only each request's best are stored; they are read twice.
+    path = f"{run_folder(spark, 'cosine_approx')}/hits"
+    rank_hits(hits, k, decimals).select(*RANKED_COLUMNS).write.parquet(path)
+    ranked = spark.read.schema(RANKED_SCHEMA).parquet(path)
     # Requests short of min(k, candidates) fall back to the exact search.
     per_cat = assigned.groupBy("category").agg(F.count(F.lit(1)).alias("__n"))
     need = (reqs.select("request_id", "category")
